@@ -1,0 +1,41 @@
+"""The date dimension covering every sale date of both channels."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..functions.dates import date_key
+
+
+def sale_dates(orders: DataFrame, store_sales: DataFrame) -> DataFrame:
+    return (
+        orders.select(F.to_date("order_execution_time").alias("d"))
+        .unionByName(store_sales.select(F.col("store_sales_transaction_date").alias("d")))
+        .where(F.col("d").isNotNull())
+    )
+
+
+def date_dimension(dates: DataFrame) -> DataFrame:
+    """One row per calendar day from the earliest to the latest date, inclusive.
+
+    The range is a single aggregate row; ``sequence`` expands it into at most
+    one row per calendar day, a size set by the calendar, not the data.
+    """
+    span = dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).where(F.col("lo").isNotNull())
+    days = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("calendar_date"))
+    d = F.col("calendar_date")
+    dow = F.expr("extract(DAYOFWEEK_ISO FROM calendar_date)").cast("int")
+    return days.select(
+        date_key(d).alias("date_key"),
+        d,
+        F.year(d).alias("year"),
+        F.quarter(d).alias("quarter"),
+        F.month(d).alias("month"),
+        F.date_format(d, "MMMM").alias("month_name"),
+        F.dayofmonth(d).alias("day_of_month"),
+        dow.alias("iso_day_of_week"),
+        F.weekofyear(d).alias("iso_week"),
+        F.expr("extract(YEAROFWEEK FROM calendar_date)").cast("int").alias("iso_year"),
+        (dow >= 6).alias("is_weekend"),
+    )
