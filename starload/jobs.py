@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from .operators import keys as K
 from .operators import synth
 from .operators.latest import current_image
+from .plans import warehouse
 from .plans import arrivals, calendar, customer, customer_history, inventory, product, quality, sales, store, web
-from .session import read_source
+from .functions.dates import BATCH_EPOCH
+from .session import new_work_dir, read_source
+from .sources.stage import extract_batches, read_batches
 from .specs import (
     CUSTOMER_ADDRESS,
     ECOM_CUSTOMER,
@@ -111,11 +114,6 @@ def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return _dimension(spark, root)
 
 
-def load_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The customer dimension after every batch."""
-    return _dimension(spark, root)
-
-
 def track_activation_history(spark: SparkSession, root: str) -> DataFrame:
     return customer_history.activation_history(_versions(spark, root))
 
@@ -413,3 +411,85 @@ def mutate_sample(spark: SparkSession, root: str, n: int = 1000, seed: int = 3)
             "batch_id": F.lit(top_batch + 1).cast("bigint"),
         }
     ).select(*ECOM_CUSTOMER.columns)
+
+
+# --- stored loads -----------------------------------------------------------------------------
+
+RESUME_STOP_AFTER = 60
+REPLAYED_BATCH = 30
+
+
+def _batch_range(*frames: DataFrame) -> list[int]:
+    top = 0
+    for df in frames:
+        top = max(top, int(df.agg(F.max("batch_id")).first()[0] or 0))
+    return list(range(1, top + 1))
+
+
+def _new_warehouse(spark: SparkSession) -> warehouse.Warehouse:
+    return warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+
+
+def load_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Stage, quarantine and merge every batch, publishing a snapshot per batch; return the last."""
+    cust, addr = _customers(spark, root), _addresses(spark, root)
+    load = warehouse.CustomerLoad(_new_warehouse(spark))
+    load.run(cust, addr, _batch_range(cust, addr))
+    return load.dimension()
+
+
+def resume_customer_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load batches up to 60, stop, then load everything again with two batches replayed."""
+    cust, addr = _customers(spark, root), _addresses(spark, root)
+    batches = _batch_range(cust, addr)
+    wh = _new_warehouse(spark)
+    warehouse.CustomerLoad(wh).run(cust, addr, [b for b in batches if b <= RESUME_STOP_AFTER])
+    restarted = warehouse.CustomerLoad(warehouse.Warehouse(spark, wh.root))
+    restarted.run(cust, addr, batches + [REPLAYED_BATCH, batches[-1]])
+    restarted.run(cust, addr, batches)
+    return restarted.dimension()
+
+
+def customer_as_of_date(spark: SparkSession, root: str, date: str = AS_OF_DATE) -> DataFrame:
+    """The stored dimension's snapshot at the end of ``date`` (batch n is 2024-03-01 + n - 1)."""
+    import datetime as dt
+
+    batch = (dt.date.fromisoformat(date) - dt.date.fromisoformat(BATCH_EPOCH)).days + 1
+    cust, addr = _customers(spark, root), _addresses(spark, root)
+    load = warehouse.CustomerLoad(_new_warehouse(spark))
+    load.run(cust, addr, _batch_range(cust, addr))
+    return load.dimension(as_of=batch)
+
+
+def replicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    lines = read_source(spark, root, ORDER_LINE_ITEM)
+    table = warehouse.order_line_replica(_new_warehouse(spark))
+    warehouse.replicate(spark, lines, ORDER_LINE_ITEM, table, _batch_range(lines))
+    return table.snapshot(with_batch=True).select(*ORDER_LINE_ITEM.columns)
+
+
+def extract_stage_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every batch of the nine tables, then count what the stage holds per (table, batch)."""
+    sources = [(s, read_source(spark, root, s)) for s in SOURCE_TABLES]
+    batches = _batch_range(*[df for _, df in sources])
+    stage = _new_warehouse(spark).stage
+    parts = []
+    all_batches = spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
+    for spec, df in sources:
+        extract_batches(spark, df, spec, stage, batches)
+        staged = read_batches(spark, spec, stage)
+        counts = staged.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("rows_staged"), F.countDistinct(spec.key).alias("distinct_keys")
+        )
+        parts.append(
+            all_batches.join(counts, "batch_id", "left").select(
+                F.lit(spec.name).alias("source_table"),
+                "batch_id",
+                F.coalesce("rows_staged", F.lit(0)).cast("bigint").alias("rows_staged"),
+                F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

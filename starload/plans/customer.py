@@ -154,7 +154,8 @@ def fold_customer_changes(changes: DataFrame, keys: DataFrame, prior: DataFrame
     )
     seed_act = seed_deact = seed_start = None
     if prior is not None:
-        seed = prior.select(
+        touched = ch.select("customer_key").distinct()
+        seed = prior.join(touched, "customer_key", "left_semi").select(
             "customer_key",
             F.lit(-1).cast("bigint").alias("batch_id"),
             F.col("surrogate_key").alias("_new_sk"),
@@ -267,12 +268,15 @@ def customer_dimension(customers: DataFrame, addresses: DataFrame, through_batch
     return to_dimension(customer_versions(customers, addresses).where("_is_last"))
 
 
-def quarantined_addresses(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+def quarantined_addresses(
+    customers: DataFrame, addresses: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
     """Address rows the load sets aside, with the reason.
 
     Only rows typed exactly B or S take part in the load; of those, a NULL
     customer id, an invalid text, or a customer with no customer row in this
-    or an earlier batch is rejected.
+    or an earlier batch (nor in ``known``, the keys already loaded) is
+    rejected.  Rows of any other type are set aside as untyped.
     """
     typed = addresses.where(F.col("customer_address_type").isin(*ADDRESS_ROLES.values()))
     fb = (
@@ -280,6 +284,10 @@ def quarantined_addresses(customers: DataFrame, addresses: DataFrame) -> DataFra
         .groupBy("customer_id")
         .agg(F.min("batch_id").alias("_first"))
     )
+    if known is not None:
+        fb = fb.unionByName(
+            known.select(F.col("customer_key").alias("customer_id"), F.lit(-1).cast("bigint").alias("_first"))
+        ).groupBy("customer_id").agg(F.min("_first").alias("_first"))
     j = typed.join(fb, "customer_id", "left")
     reason = (
         F.when(F.col("customer_id").isNull(), F.lit("keyless"))
