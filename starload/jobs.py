@@ -15,6 +15,10 @@ from .operators import keys as K
 from .operators import synth
 from .operators.latest import current_image
 from .plans import warehouse
+from .streaming import ecom as ecom_stream
+from .streaming import inventory as inventory_stream
+from .streaming import monitor
+from .streaming import sales as sales_stream
 from .plans import arrivals, calendar, customer, customer_history, inventory, product, quality, sales, store, web
 from .functions.dates import BATCH_EPOCH
 from .session import new_work_dir, read_source
@@ -493,3 +497,40 @@ def extract_stage_batch(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- streams ----------------------------------------------------------------------------------
+
+
+def ingest_ecom_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ecom_stream.ingest_ecom_stream(spark, root, new_work_dir(spark, "ecom-ingest"), "ecom_feed.parquet")
+
+
+def stream_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return ecom_stream.stream_customer_dimension(spark, root, new_work_dir(spark, "ecom-dimension"), "ecom_feed.parquet")
+
+
+def stream_feed_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
+    return monitor.stream_feed_lag_monitor(spark, root, new_work_dir(spark, "ecom-lag"), "ecom_feed.parquet")
+
+
+def stream_sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    return sales_stream.stream_sales_fact(
+        spark,
+        root,
+        new_work_dir(spark, "sales-fact"),
+        _dimension(spark, root),
+        read_source(spark, root, PRODUCT),
+        read_source(spark, root, STORE),
+        {s.name: f"{s.name}.parquet" for s in (ORDER1, ORDER_LINE_ITEM, STORE_SALES)},
+    )
+
+
+def stream_store_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    return sales_stream.stream_store_daily_totals(spark, root, new_work_dir(spark, "store-totals"), "store_sales.parquet")
+
+
+def stream_inventory_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    return inventory_stream.stream_inventory_on_hand(
+        spark, root, new_work_dir(spark, "inventory"), "inventory_drop.parquet"
+    )
