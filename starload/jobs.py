@@ -19,7 +19,7 @@ from .streaming import ecom as ecom_stream
 from .streaming import inventory as inventory_stream
 from .streaming import monitor
 from .streaming import sales as sales_stream
-from .plans import arrivals, calendar, customer, customer_history, inventory, product, quality, sales, store, web
+from .plans import arrivals, customer, date_dimension as calendar_plan, customer_history, inventory, product, quality, sales, store, web
 from .functions.dates import BATCH_EPOCH
 from .session import new_work_dir, read_source
 from .sources.stage import extract_batches, read_batches
@@ -186,8 +186,8 @@ def supplier_product_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_date_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.date_dimension(
-        calendar.sale_dates(read_source(spark, root, ORDER1), read_source(spark, root, STORE_SALES))
+    return calendar_plan.date_dimension(
+        calendar_plan.sale_dates(read_source(spark, root, ORDER1), read_source(spark, root, STORE_SALES))
     )
 
 

@@ -2,7 +2,8 @@
 
 A row's *current image* is its row with the greatest batch id, then the
 greatest update timestamp.  Remaining ties between different rows are broken
-by a hash of the whole row, so the choice never depends on partitioning.
+by the other columns in declared order (descending, NULLs last), so the
+choice never depends on partitioning and is easy to state in SQL.
 ``row_number() == 1`` plans as a window group limit, which Spark also applies
 before the shuffle, so a hot key is thinned out map-side.
 """
@@ -15,19 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def row_hash(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns])
-
-
 def latest_per_key(
     df: DataFrame,
     keys: str | Sequence[str],
     order: Sequence[str | Column],
 ) -> DataFrame:
-    """Keep one row per key: the greatest by ``order`` (NULLs lowest), then by row hash."""
+    """Keep one row per key: the greatest by ``order`` (NULLs lowest), then by the other columns."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     order_cols = [(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order]
-    w = Window.partitionBy(*keys).orderBy(*order_cols, row_hash(df).desc())
+    named = set(keys) | {o for o in order if isinstance(o, str)}
+    rest = [F.col(c).desc_nulls_last() for c in df.columns if c not in named]
+    w = Window.partitionBy(*keys).orderBy(*order_cols, *rest)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

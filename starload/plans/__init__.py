@@ -13,4 +13,33 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    """The statement ``<name>.sql``, with the statements it uses prepended as CTEs.
+
+    A statement names what it builds on in a ``-- uses: a, b`` line; those are
+    resolved recursively and each appears once, before its users.
+    """
+    order: list[str] = []
+    bodies: dict[str, str] = {}
+
+    def visit(n: str) -> None:
+        if n in bodies:
+            return
+        text = (_HERE / f"{n}.sql").read_text()
+        bodies[n] = text
+        for line in text.splitlines():
+            if line.startswith("-- uses:"):
+                for dep in line.split(":", 1)[1].split(","):
+                    visit(dep.strip())
+        order.append(n)
+
+    visit(name)
+    deps = [n for n in order if n != name]
+    if not deps:
+        return bodies[name]
+    ctes = ",\n".join(f"{n} AS (\n{bodies[n]}\n)" for n in deps)
+    lines = bodies[name].splitlines()
+    comments = [line for line in lines if line.startswith("--")]
+    body = "\n".join(line for line in lines if not line.startswith("--")).lstrip()
+    if body[:5].upper() == "WITH ":
+        return "\n".join(comments) + f"\nWITH {ctes},\n{body[5:]}"
+    return "\n".join(comments) + f"\nWITH {ctes}\n{body}"
