@@ -534,3 +534,17 @@ def stream_inventory_on_hand(spark: SparkSession, root: str) -> DataFrame:
     return inventory_stream.stream_inventory_on_hand(
         spark, root, new_work_dir(spark, "inventory"), "inventory_drop.parquet"
     )
+
+
+def daily_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily cycle for every batch: the first two one by one, then the backlog, then a replay."""
+    from .plans.daily import DailyWarehouse
+
+    sources = {s.name: read_source(spark, root, s) for s in SOURCE_TABLES}
+    batches = _batch_range(*sources.values())
+    daily = DailyWarehouse(_new_warehouse(spark))
+    for b in batches[:2]:
+        daily.run(sources, [b])
+    daily.run(sources, batches[2:])
+    daily.run(sources, [batches[-1]])
+    return daily.summary()
