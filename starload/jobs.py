@@ -118,6 +118,14 @@ def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return _dimension(spark, root)
 
 
+def customer_dimension_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every customer: its dimension row after each batch that changed it."""
+    versions = _versions(spark, root)
+    return customer.to_dimension(versions, keep=("batch_id",)).select(
+        "customer_key", "batch_id", *[c for c in customer.DIM_COLUMNS if c != "customer_key"]
+    )
+
+
 def track_activation_history(spark: SparkSession, root: str) -> DataFrame:
     return customer_history.activation_history(_versions(spark, root))
 
@@ -258,8 +266,16 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_source_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean and rejected rows of each checked table apart; report the rejects' reasons."""
     src = {name: df for name, (_, df) in _all_sources(spark, root).items()}
-    return quality.quarantine_report(quality.tag_source_rows(src))
+    out = new_work_dir(spark, "quarantine")
+    written = {}
+    for name, (key, tagged) in quality.tag_source_rows(src).items():
+        clean, rejected = quality.split_clean_rejected(tagged)
+        clean.write.parquet(f"{out}/clean/{name}")
+        rejected.write.parquet(f"{out}/rejected/{name}")
+        written[name] = (key, spark.read.parquet(f"{out}/rejected/{name}"))
+    return quality.quarantine_report(written)
 
 
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:

@@ -76,7 +76,6 @@ def product_pair_affinity(orders: DataFrame, lines: DataFrame, top: int = 100, p
     items = li.where(F.col("order_line_item_product_id").isNotNull()).select(
         "order_id", F.col("order_line_item_product_id").alias("p")
     ).distinct()
-    items.cache()
     per_product = items.groupBy("p").agg(F.count(F.lit(1)).alias("n"))
 
     def pairs(of: DataFrame) -> DataFrame:
