@@ -61,6 +61,23 @@ class Warehouse:
         return VersionedTable(self.spark, self.path(name), schema, keys)
 
 
+def fold_onto(table: VersionedTable, customers: DataFrame, addresses: DataFrame, batches: list[int]):
+    """Fold ``batches`` of changes onto the table's snapshot just before the first of them.
+
+    Returns the new versions and the prior snapshot (None when the fold
+    starts from an empty dimension).  New keys are numbered after the prior
+    snapshot's largest surrogate key.
+    """
+    done = table.committed_batches()
+    first = batches[0]
+    prior = table.snapshot(as_of=first - 1) if any(b < first for b in done) else None
+    top = 0
+    if prior is not None:
+        top = int(prior.agg(F.max("surrogate_key")).first()[0] or 0)
+    keys = C.customer_keys(customers, start=top + 1, exclude=prior)
+    return C.fold_customer_changes(C.assemble_changes(customers, addresses), keys, prior), prior
+
+
 class CustomerLoad:
     """The customer dimension load over staged batches of customers and addresses."""
 
@@ -74,32 +91,35 @@ class CustomerLoad:
         return sorted(set(int(b) for b in batches) - done)
 
     def run(self, customers: DataFrame, addresses: DataFrame, batches: Iterable[int]) -> list[int]:
-        """Stage and apply the batches not yet committed, in ascending order; return them."""
+        """Stage and apply the batch ids not yet committed; return them.
+
+        Batches apply in ascending order.  A batch id older than some
+        committed ones is folded in its place: the load restarts from the
+        snapshot just before it and refolds every later committed batch.
+        """
         todo = self.pending(batches)
         if not todo:
             return []
         stage = self.wh.stage
         extract_batches(self.spark, customers, ECOM_CUSTOMER, stage, todo)
         extract_batches(self.spark, addresses, CUSTOMER_ADDRESS, stage, todo)
-        cust = read_batches(self.spark, ECOM_CUSTOMER, stage, todo)
-        addr = read_batches(self.spark, CUSTOMER_ADDRESS, stage, todo)
-
-        prior = self.dim.snapshot() if self.dim.committed_batches() else None
-        top = 0
-        if prior is not None:
-            top = int(prior.agg(F.max("surrogate_key")).first()[0] or 0)
-        keys = C.customer_keys(cust, start=top + 1, exclude=prior)
-        versions = C.fold_customer_changes(C.assemble_changes(cust, addr), keys, prior)
+        done = self.dim.committed_batches()
+        folded = sorted(set(todo) | {b for b in done if b > todo[0]})
+        cust = read_batches(self.spark, ECOM_CUSTOMER, stage, folded)
+        addr = read_batches(self.spark, CUSTOMER_ADDRESS, stage, folded)
+        versions, prior = fold_onto(self.dim, cust, addr, folded)
 
         # Versions and rejects feed both the published tables and the audit: keep them
         # once rather than folding twice.
         versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
-        rejected = C.quarantined_addresses(cust, addr, known=prior).persist(StorageLevel.MEMORY_AND_DISK)
+        new_rows = F.col("batch_id").isin(todo)
+        rejected = C.quarantined_addresses(cust, addr, known=prior).where(new_rows)
+        rejected = rejected.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            audit = self._audit(cust, addr, versions, rejected, prior, todo)
+            audit = self._audit(cust, addr, versions, rejected, prior, folded).where(new_rows)
             self.dim.commit(
                 C.to_dimension(versions, keep=("batch_id",)),
-                todo,
+                folded,
                 side_outputs={"quarantine": rejected, "audit": audit},
             )
         finally:

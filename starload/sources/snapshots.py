@@ -9,10 +9,13 @@ So a table is a log of row versions plus a log of commits:
   folder; it is written last, under a temporary name and renamed, so a
   stopped job leaves no half-visible commit.
 
-The snapshot after batch b is the latest version per key among committed
-batches up to b.  A commit writes only what changed (O(changes), not
-O(table)), and every committed batch stays readable.  Versions of one commit
-may span many batches, so catching up on a backlog is one Spark job.
+The snapshot after batch b is, per key, the version with the greatest batch
+id up to b, and among versions of the same batch the one of the latest
+commit (a refold that rewrote later batches wins over what it replaced).  A
+commit writes only what changed, O(changes) rather than O(table), and every
+committed batch stays readable.  ``compact`` writes the current snapshot as a
+base, so reading the latest state no longer scans older commits; bases never
+replace data, so older batches stay readable too.
 """
 
 from __future__ import annotations
@@ -27,86 +30,130 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from . import fs
 
+BATCH_FIELD = StructField("batch_id", LongType(), True)
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int | None = 32,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     # --- commit log ---------------------------------------------------------------------------
 
-    def commits(self) -> list[dict]:
-        """One record per committed batch: batch_id, seq and data folder."""
+    def records(self) -> list[dict]:
         out = []
         for name in fs.list_names(self.spark, f"{self.root}/_commits"):
             if name.endswith(".json") and not name.startswith("."):
-                record = json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{name}"))
-                out.extend({"batch_id": b, "seq": record["seq"], "data": record["data"]} for b in record["batches"])
+                out.append(json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{name}")))
+        return sorted(out, key=lambda r: r["seq"])
+
+    def commits(self) -> list[dict]:
+        """One entry per committed batch: batch_id, seq and data folder (bases excluded)."""
+        out = []
+        for r in self.records():
+            if not r.get("base"):
+                out.extend({"batch_id": b, "seq": r["seq"], "data": r["data"]} for b in r["batches"])
         return sorted(out, key=lambda c: (c["seq"], c["batch_id"]))
 
     def committed_batches(self) -> list[int]:
-        return sorted(c["batch_id"] for c in self.commits())
+        return sorted({c["batch_id"] for c in self.commits()})
 
     def last_batch(self) -> int | None:
         done = self.committed_batches()
         return done[-1] if done else None
 
+    def _write_record(self, record: dict) -> None:
+        fs.write_text_atomically(self.spark, f"{self.root}/_commits/{record['seq']:08d}.json", json.dumps(record))
+
+    def _columns(self):
+        return [F.col(f.name).cast(f.dataType) for f in self.schema.fields] + [F.col("batch_id").cast("bigint")]
+
     def commit(
         self, versions: DataFrame, batch_ids: Iterable[int], side_outputs: dict[str, DataFrame] | None = None
     ) -> None:
         """Write ``versions`` (schema + ``batch_id``) and mark ``batch_ids`` committed.
 
         ``side_outputs`` (an audit, rejected rows) are written into the same
-        commit folder, so they become visible together with the versions.
+        commit, so they become visible together with the versions.
         """
         batch_ids = sorted(set(int(b) for b in batch_ids))
         if not batch_ids:
             return
-        seq = max([c["seq"] for c in self.commits()], default=0) + 1
+        records = self.records()
+        seq = max([r["seq"] for r in records], default=0) + 1
         folder = f"{seq:08d}-{uuid.uuid4().hex[:8]}"
         for name, df in (side_outputs or {}).items():
             df.write.mode("errorifexists").parquet(f"{self.root}/side/{name}/{folder}")
-        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields] + [F.col("batch_id").cast("bigint")]
-        versions.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
-        record = {"seq": seq, "data": folder, "batches": batch_ids}
-        fs.write_text_atomically(self.spark, f"{self.root}/_commits/{seq:08d}.json", json.dumps(record))
+        versions.select(*self._columns()).write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
+        self._write_record({"seq": seq, "data": folder, "batches": batch_ids})
+        since_base = [r for r in records if r["seq"] > self._latest_base_seq(records)]
+        if self.compact_every and len(since_base) + 1 >= self.compact_every:
+            self.compact()
+
+    @staticmethod
+    def _latest_base_seq(records: list[dict]) -> int:
+        return max([r["seq"] for r in records if r.get("base")], default=0)
+
+    def compact(self) -> None:
+        """Write the latest snapshot, with each row's batch id, as a base for later reads."""
+        records = self.records()
+        committed = self.committed_batches()
+        if not committed:
+            return
+        seq = max(r["seq"] for r in records) + 1
+        folder = f"{seq:08d}-base-{uuid.uuid4().hex[:8]}"
+        self.snapshot(with_batch=True).select(*self._columns()).write.mode("errorifexists").parquet(
+            f"{self.root}/data/{folder}"
+        )
+        self._write_record({"seq": seq, "data": folder, "batches": [], "base": True, "upto": committed[-1], "covers": committed})
 
     # --- reads --------------------------------------------------------------------------------
 
     def versions(self, as_of: int | None = None) -> DataFrame:
-        commits = [c for c in self.commits() if as_of is None or c["batch_id"] <= as_of]
-        folders = sorted({c["data"] for c in commits})
-        schema = StructType(self.schema.fields + [self._batch_field()])
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        seq = {c["data"]: c["seq"] for c in commits}
-        committed = sorted({c["batch_id"] for c in commits})
+        """Committed versions up to ``as_of``, with the ``_seq`` of the commit that wrote them."""
+        records = self.records()
+        committed = {b for r in records if not r.get("base") for b in r["batches"]}
+        if as_of is not None:
+            committed = {b for b in committed if b <= as_of}
+        bases = [
+            r for r in records
+            if r.get("base") and (as_of is None or r["upto"] <= as_of) and set(r["covers"]) <= committed
+        ]
+        base = bases[-1] if bases else None
+        use = [r for r in records if not r.get("base") and (base is None or r["seq"] > base["seq"])]
+        if base is not None:
+            use = [base] + use
+        schema = StructType(self.schema.fields + [BATCH_FIELD])
+        if not use:
+            return self.spark.createDataFrame([], schema).withColumn("_seq", F.lit(0))
         parts = [
-            self.spark.read.schema(schema).parquet(f"{self.root}/data/{f}").withColumn("_seq", F.lit(seq[f]))
-            for f in folders
+            self.spark.read.schema(schema).parquet(f"{self.root}/data/{r['data']}").withColumn("_seq", F.lit(r["seq"]))
+            for r in use
         ]
         df = parts[0]
         for p in parts[1:]:
             df = df.unionByName(p)
-        return df.where(F.col("batch_id").isin(committed))
+        return df.where(F.col("batch_id").isin(sorted(committed)))
 
     def side_output(self, name: str) -> DataFrame | None:
         """The named side output of every commit, or None if no commit wrote one."""
-        folders = sorted({c["data"] for c in self.commits()})
+        folders = sorted({r["data"] for r in self.records() if not r.get("base")})
         paths = [p for p in (f"{self.root}/side/{name}/{f}" for f in folders) if fs.exists(self.spark, p)]
         return self.spark.read.parquet(*paths) if paths else None
 
     def snapshot(self, as_of: int | None = None, with_batch: bool = False) -> DataFrame:
-        """The latest version per key among committed batches up to ``as_of``."""
+        """Per key, the version of the greatest batch up to ``as_of``, latest commit first."""
         v = self.versions(as_of)
-        drop = [] if with_batch else ["batch_id"]
-        if "_seq" not in v.columns:
-            return v.drop(*drop)
-        w = Window.partitionBy(*self.keys).orderBy(F.desc("_seq"), F.desc("batch_id"))
-        return v.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_seq", *drop)
-
-    @staticmethod
-    def _batch_field() -> StructField:
-        return StructField("batch_id", LongType(), True)
+        w = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"), F.desc("_seq"))
+        drop = ["_rn", "_seq"] + ([] if with_batch else ["batch_id"])
+        return v.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop(*drop)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ..plans import customer as C
-from ..sources import fs
+from ..plans.warehouse import fold_onto
+from ..sources.snapshots import VersionedTable
 from ..specs import CUSTOMER_ADDRESS, CUSTOMER_DIM_SCHEMA, ECOM_CUSTOMER, ECOM_FEED_SCHEMA
-from .common import epoch_path, file_stream, read_epochs, run_available, write_epoch
+from .common import file_stream, read_epochs, run_available, write_epoch
 from .feed import MESSAGE_KEY, TOPICS, accepted_rows, ingest_columns, parse_messages
 
 INGEST_SCHEMA = StructType(
@@ -66,34 +65,31 @@ def landed(spark: SparkSession, work: str, spec) -> DataFrame:
 def stream_customer_dimension(spark: SparkSession, folder: str, work: str, pattern: str | None = None) -> DataFrame:
     """Keep the dimension equal to the batch load over every change landed so far.
 
-    Each micro-batch lands its rows, then refolds all landed batches in batch
-    order (one plan, see ``plans.customer``), so a late message for an early
-    batch is applied in its place.  The snapshot is published per epoch with
-    the batch ids it covers; a replayed epoch rewrites the same snapshot.
+    Each micro-batch lands its rows, then refolds from the earliest batch it
+    touched: the versioned dimension's snapshot just before that batch is the
+    starting point and every later landed batch is folded again, so a late
+    message for an early batch lands in its place and renumbers nothing that
+    the batch load would not.  The commit records the batch ids it covers; a
+    replayed epoch writes the same versions again.
     """
+    table = VersionedTable(spark, f"{work}/customer_dim", CUSTOMER_DIM_SCHEMA, ["customer_key"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         parsed = parse_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _land(parsed, work, epoch)
+            ok = parsed.where(F.col("reject_reason").isNull())
+            touched = sorted(int(r[0]) for r in ok.select("batch_id").distinct().collect())
         finally:
             parsed.unpersist()
-        cust, addr = landed(spark, work, ECOM_CUSTOMER), landed(spark, work, CUSTOMER_ADDRESS)
-        dim = C.customer_dimension(cust, addr)
-        write_epoch(dim, f"{work}/snapshots", epoch)
-        batches = sorted(
-            {int(r[0]) for r in cust.select("batch_id").union(addr.select("batch_id")).distinct().collect()}
-        )
-        record = {"epoch": epoch, "batches": batches, "snapshot": epoch_path(f"{work}/snapshots", epoch)}
-        fs.write_text_atomically(spark, f"{work}/_published/{epoch:010d}.json", json.dumps(record))
+        if not touched:
+            return
+        done = table.committed_batches()
+        folded = sorted(set(touched) | {b for b in done if b > touched[0]})
+        cust = landed(spark, work, ECOM_CUSTOMER).where(F.col("batch_id").isin(folded))
+        addr = landed(spark, work, CUSTOMER_ADDRESS).where(F.col("batch_id").isin(folded))
+        versions, _ = fold_onto(table, cust, addr, folded)
+        table.commit(C.to_dimension(versions, keep=("batch_id",)), folded)
 
     run_available(feed_messages(spark, folder, pattern), f"{work}/_checkpoint", handle)
-    return published_dimension(spark, work)
-
-
-def published_dimension(spark: SparkSession, work: str) -> DataFrame:
-    names = [n for n in fs.list_names(spark, f"{work}/_published") if n.endswith(".json") and not n.startswith(".")]
-    if not names:
-        return spark.createDataFrame([], CUSTOMER_DIM_SCHEMA)
-    record = json.loads(fs.read_text(spark, f"{work}/_published/{names[-1]}"))
-    return spark.read.schema(CUSTOMER_DIM_SCHEMA).parquet(record["snapshot"])
+    return table.snapshot()

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from ..functions.money import MONEY, line_amount
 from ..operators.latest import current_image
 from ..plans import sales as S
+from ..sources import fs
 from ..sources.snapshots import VersionedTable
 from ..specs import ORDER1, ORDER_LINE_ITEM, SALES_FACT_SCHEMA, STORE_SALES
 from .common import file_stream, read_epochs, run_available, write_epoch
@@ -45,11 +46,13 @@ class SalesFactStream:
         return read_epochs(self.spark, f"{self.work}/landed/{spec.name}", spec.schema)
 
     def _commit(self, rows: DataFrame, source: str, epoch: int) -> None:
-        tag = {"order1": 1, "order_line_item": 2, "store_sales": 3}[source]
-        marker = epoch * 4 + tag
-        if marker in self.fact.committed_batches():
+        """Commit recomputed fact rows under the next version id, once per (source, epoch)."""
+        done = f"{self.work}/_applied/{source}-{epoch:010d}"
+        if fs.exists(self.spark, done):
             return
-        self.fact.commit(rows.withColumn("batch_id", F.lit(marker).cast("bigint")), [marker])
+        version = (self.fact.last_batch() or 0) + 1
+        self.fact.commit(rows.withColumn("batch_id", F.lit(version).cast("bigint")), [version])
+        fs.write_text_atomically(self.spark, done, str(version))
 
     def _online_rows(self, line_ids: DataFrame) -> DataFrame:
         lines = self.landed(ORDER_LINE_ITEM).join(line_ids, "order_line_item_id", "left_semi")

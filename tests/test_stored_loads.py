@@ -81,3 +81,28 @@ def test_replica_one_by_one_equals_all_at_once(spark, small):
     W.replicate(spark, lines, ORDER_LINE_ITEM, once, range(1, top + 1))
     _same(stepwise.snapshot(with_batch=True), once.snapshot(with_batch=True))
     assert stepwise.snapshot().count() == lines.select("order_line_item_id").distinct().count()
+
+
+def test_an_older_batch_is_folded_in_its_place(spark, small):
+    cust = read_table(spark, small, "ecom_customer")
+    addr = read_table(spark, small, "customer_address")
+    load = W.CustomerLoad(W.Warehouse(spark, _fresh("late")))
+    first = [b for b in range(1, 41) if b != 12]
+    assert load.run(cust, addr, first) == first
+    assert load.run(cust, addr, [12]) == [12]
+    upto = cust.where(F.col("batch_id") <= 40), addr.where(F.col("batch_id") <= 40)
+    _same(load.dimension(), C.customer_dimension(*upto))
+    _same(load.dimension(as_of=20), C.customer_dimension(cust, addr, through_batch=20))
+
+
+def test_compaction_keeps_every_snapshot(spark, small):
+    lines = read_table(spark, small, "order_line_item")
+    payload = type(ORDER_LINE_ITEM.schema)([f for f in ORDER_LINE_ITEM.schema.fields if f.name != "batch_id"])
+    table = VersionedTable(spark, _fresh("compact"), payload, ["order_line_item_id"], compact_every=3)
+    plain = VersionedTable(spark, _fresh("plain"), payload, ["order_line_item_id"], compact_every=None)
+    for b in range(1, 121, 15):
+        W.replicate(spark, lines, ORDER_LINE_ITEM, table, range(b, b + 15))
+        W.replicate(spark, lines, ORDER_LINE_ITEM, plain, range(b, b + 15))
+    assert any(r.get("base") for r in table.records())
+    _same(table.snapshot(with_batch=True), plain.snapshot(with_batch=True))
+    _same(table.snapshot(as_of=50, with_batch=True), plain.snapshot(as_of=50, with_batch=True))

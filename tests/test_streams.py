@@ -90,3 +90,18 @@ def test_inventory_stream_equals_batch_and_skips_redelivered_files(spark, small)
     got = inventory.stream_inventory_on_hand(spark, f"{src}/*", work)
     want = I.inventory_on_hand(I.current_events(I.ingest_inventory(drop)))
     _same(got, want)
+
+
+def test_feed_dimension_with_early_batches_arriving_last(spark, small):
+    feed = spark.read.parquet(f"{small}/ecom_feed.parquet")
+    parsed = parse_messages(feed)
+    src = _tmp("late-feed")
+    late = parsed.where(F.coalesce(F.col("batch_id"), F.lit(0)) <= 30).select(*feed.columns)
+    parsed.where(F.coalesce(F.col("batch_id"), F.lit(0)) > 30).select(*feed.columns).coalesce(1).write.parquet(f"{src}/part1")
+    work = _tmp("late-dim")
+    ecom.stream_customer_dimension(spark, f"{src}/*", work)
+    late.coalesce(1).write.parquet(f"{src}/part2")
+    got = ecom.stream_customer_dimension(spark, f"{src}/*", work)
+    once = parse_messages(feed.dropDuplicates(["msg_topic", "msg_partition", "msg_offset"]))
+    want = C.customer_dimension(accepted_rows(once, ECOM_CUSTOMER), accepted_rows(once, CUSTOMER_ADDRESS))
+    _same(got, want)
