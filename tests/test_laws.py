@@ -126,3 +126,34 @@ def test_sample_is_repeatable_and_near_one_percent(spark):
     kept = S.sample_fact(fact).count()
     assert abs(kept - 2000) <= 4 * math.sqrt(0.0099 * 200000)
     assert S.sample_fact(fact.repartition(7)).count() == kept
+
+
+def test_fact_balances_with_its_sources(spark, small):
+    rows = spark_rows(jobs.fact_source_reconciliation(spark, small))
+    assert rows and all(r["is_balanced"] for r in rows)
+
+
+def test_order_value_quantiles_are_order_values_of_the_right_rank(spark, small):
+    from starload.functions.money import line_amount
+    from starload.plans import web
+
+    orders, lines = jobs.read_source(spark, small, jobs.ORDER1), jobs.read_source(spark, small, jobs.ORDER_LINE_ITEM)
+    o, li = web.counted_orders(orders, lines)
+    values = (
+        li.where(F.col("order_line_item_product_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum(line_amount(F.col("order_line_item_quantity"), F.col("order_line_item_unit_price"))).alias("v"))
+        .where(F.col("v").isNotNull())
+        .join(o, "order_id")
+        .select(F.date_format("order_execution_time", "yyyy-MM").alias("m"), F.col("v").cast("double").alias("v"))
+    )
+    per = {}
+    for m, v in values.collect():
+        per.setdefault(m, []).append(v)
+    for r in spark_rows(jobs.approx_order_value_quantiles(spark, small)):
+        vals = sorted(per[r["order_month"]])
+        n = len(vals)
+        assert r["orders"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n)
