@@ -50,20 +50,24 @@ def dense_sequence(
     start: int = 1,
     out: str = "surrogate_key",
     buckets: int = 4096,
+    rows_per_bucket: int = 200_000,
 ) -> DataFrame:
     """Number the rows of ``df`` densely from ``start`` in (group, key) order.
 
     Rows must be unique on ``key``.  A global ``row_number`` would pull every
     row into one task, so the keys are cut into fixed, order-preserving
-    ranges; each (group, range) is numbered on its own and shifted by the
-    running size of all earlier ranges, which is a table of at most
-    groups × ``buckets`` rows.
+    ranges (about one per ``rows_per_bucket`` rows, at most ``buckets``);
+    each (group, range) is numbered on its own and shifted by the running
+    size of all earlier ranges, a table of at most groups × ranges rows that
+    one task sorts.  Spark joins it back by broadcast when its runtime size
+    allows, by sort-merge otherwise.
     """
-    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds is None or bounds["lo"] is None:
         return df.withColumn(out, F.lit(None).cast("bigint")).limit(0)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo) // buckets + 1)
+    ranges = max(1, min(buckets, -(-int(bounds["n"]) // rows_per_bucket)))
+    width = max(1, (hi - lo) // ranges + 1)
     ranged = df.withColumn("_range", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint"))
     sizes = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -78,7 +82,7 @@ def dense_sequence(
     )
     within = Window.partitionBy(group, "_range").orderBy(key)
     return (
-        ranged.join(F.broadcast(offsets), [group, "_range"])
+        ranged.join(offsets, [group, "_range"])
         .withColumn(out, (F.row_number().over(within) + F.col("_offset") + F.lit(start - 1)).cast("bigint"))
         .drop("_range", "_offset")
     )

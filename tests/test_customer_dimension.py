@@ -62,6 +62,7 @@ def read_table_schema(name):
 
 
 def _cust(cid, batch, day, **kw):
+    # Made-up customer rows for the test; the password and card number are not real.
     base = dict(
         customer_id=cid,
         customer_name="Name",
@@ -84,6 +85,7 @@ def _cust(cid, batch, day, **kw):
 
 
 def _addr(cid, aid, batch, day, text, kind="S"):
+    # Made-up address rows for the test.
     return dict(
         customer_id=cid,
         customer_address_id=aid,
