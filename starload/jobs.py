@@ -126,6 +126,11 @@ def customer_dimension_versions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quarantined_customer_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Address rows the customer load sets aside: untyped, keyless, malformed or orphan."""
+    return customer.quarantined_addresses(_customers(spark, root), _addresses(spark, root))
+
+
 def track_activation_history(spark: SparkSession, root: str) -> DataFrame:
     return customer_history.activation_history(_versions(spark, root))
 
