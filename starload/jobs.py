@@ -558,14 +558,16 @@ def stream_inventory_on_hand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run the daily cycle for every batch: the first two one by one, then the backlog, then a replay."""
+    """Run the daily cycle over every batch as one catch-up call, then replay the last batch.
+
+    Each call applies the pending batch ids in order; the replay finds its
+    batch committed and changes nothing.
+    """
     from .plans.daily import DailyWarehouse
 
     sources = {s.name: read_source(spark, root, s) for s in SOURCE_TABLES}
     batches = _batch_range(*sources.values())
     daily = DailyWarehouse(_new_warehouse(spark))
-    for b in batches[:2]:
-        daily.run(sources, [b])
-    daily.run(sources, batches[2:])
+    daily.run(sources, batches)
     daily.run(sources, [batches[-1]])
     return daily.summary()

@@ -20,12 +20,17 @@ def latest_per_key(
     df: DataFrame,
     keys: str | Sequence[str],
     order: Sequence[str | Column],
+    order_is_unique: bool = False,
 ) -> DataFrame:
-    """Keep one row per key: the greatest by ``order`` (NULLs lowest), then by the other columns."""
+    """Keep one row per key: the greatest by ``order`` (NULLs lowest), then by the other columns.
+
+    With ``order_is_unique`` the caller promises that ``order`` never ties
+    within a key, and the tie-break on the other columns is left out.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order_cols = [(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order]
     named = set(keys) | {o for o in order if isinstance(o, str)}
-    rest = [F.col(c).desc_nulls_last() for c in df.columns if c not in named]
+    rest = [] if order_is_unique else [F.col(c).desc_nulls_last() for c in df.columns if c not in named]
     w = Window.partitionBy(*keys).orderBy(*order_cols, *rest)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
