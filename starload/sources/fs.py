@@ -70,3 +70,8 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
         if s.isFile() and not str(s.getPath().getName()).startswith(("_", "."))
     )
 
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)

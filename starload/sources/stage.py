@@ -3,8 +3,8 @@
 ``extract_batches`` writes every batch of a source table in one job,
 partitioned by ``batch_id`` with dynamic partition overwrite, so a batch that
 is extracted again replaces its directory and leaves the others alone.
-Batches without rows get a directory holding one empty Parquet file with the
-declared schema, copied from a template, so they read back typed.
+Batches without rows get an empty directory; read with the declared schema
+(as every stage read is) it yields an empty, typed DataFrame.
 """
 
 from __future__ import annotations
@@ -56,20 +56,16 @@ def extract_batches(
     present = before
     if not empty:
         return
-    template = f"{stage}/_templates/{spec.name}"
-    files = fs.data_files(spark, template)
-    if not files:
-        payload = StructType([f for f in spec.schema.fields if f.name != spec.batch_column])
-        spark.createDataFrame([], payload).coalesce(1).write.mode("overwrite").parquet(template)
-        files = fs.data_files(spark, template)
     payload_schema = StructType([f for f in spec.schema.fields if f.name != spec.batch_column])
     for b in empty:
         target = _batch_dir(stage, spec, b)
+        if b in present and not fs.data_files(spark, target):
+            continue  # already an empty batch
         if b in present:
             # A batch that had rows and now has none: let Spark replace it.
             spark.createDataFrame([], payload_schema).coalesce(1).write.mode("overwrite").parquet(target)
         else:
-            fs.copy_file(spark, files[0], target)
+            fs.mkdirs(spark, target)
 
 
 def read_batches(spark: SparkSession, spec: TableSpec, stage: str, batches: Iterable[int] | None = None) -> DataFrame:
