@@ -402,15 +402,7 @@ def generate_children(spark: SparkSession, root: str, k: int = 3, seed: int = 11
         raise ValueError(f"no parent rows in batch {top_batch}")
     top_line, _ = _high_water(read_source(spark, root, ORDER_LINE_ITEM), "order_line_item_id")
     keys = synth.fan_out(parents, "order_id", k, top_line + 1, "order_line_item_id")
-    defaults = {c: synth.default_value(ORDER_LINE_ITEM, c) for c in ORDER_LINE_ITEM.columns}
-    rows = keys.select(
-        *[
-            F.col(c) if c in ("order_line_item_id", "order_id")
-            else (F.lit(top_batch).cast("bigint").alias(c) if c == "batch_id"
-                  else (F.lit(GENERATED_AT).cast("timestamp_ntz").alias(c) if c.endswith("_at") else defaults[c].alias(c)))
-            for c in ORDER_LINE_ITEM.columns
-        ]
-    )
+    rows = synth.fill_rows(keys, ORDER_LINE_ITEM, GENERATED_AT, top_batch)
     products = current_image(read_source(spark, root, PRODUCT), "product_id", "product_updated_at").select(
         "product_id", "product_unit_cost"
     )

@@ -38,12 +38,13 @@ def default_value(spec: TableSpec, name: str) -> Column:
     return F.lit(value).cast(f.dataType)
 
 
-def generate_rows(spark: SparkSession, spec: TableSpec, start: int, n: int, ts: str, batch: int) -> DataFrame:
-    """``n`` rows with consecutive keys from ``start``, filled with declared and type defaults."""
+def fill_rows(rows: DataFrame, spec: TableSpec, ts: str, batch: int) -> DataFrame:
+    """All columns of ``spec`` for ``rows``: columns ``rows`` already has are kept; the
+    batch column, the audit timestamps and every other column get their generated values."""
     cols = []
     for f in spec.schema.fields:
-        if f.name == spec.key:
-            c = F.col("id")
+        if f.name in rows.columns:
+            c = F.col(f.name)
         elif f.name == spec.batch_column:
             c = F.lit(batch)
         elif f.name in (spec.inserted_at, spec.updated_at):
@@ -51,7 +52,12 @@ def generate_rows(spark: SparkSession, spec: TableSpec, start: int, n: int, ts:
         else:
             c = default_value(spec, f.name)
         cols.append(c.cast(f.dataType).alias(f.name))
-    return spark.range(start, start + n).select(*cols)
+    return rows.select(*cols)
+
+
+def generate_rows(spark: SparkSession, spec: TableSpec, start: int, n: int, ts: str, batch: int) -> DataFrame:
+    """``n`` rows with consecutive keys from ``start``, filled with declared and type defaults."""
+    return fill_rows(spark.range(start, start + n).withColumnRenamed("id", spec.key), spec, ts, batch)
 
 
 def attach_references(
