@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.dates import BATCH_EPOCH
 from .operators import keys as K
 from .operators import synth
 from .operators.latest import current_image
-from .plans import warehouse
+from .plans import arrivals, customer, customer_history, inventory, product, quality, sales, store, warehouse, web
+from .plans import date_dimension as calendar_plan
+from .session import new_work_dir, read_source
+from .sources.stage import extract_batches, read_batches
 from .streaming import ecom as ecom_stream
 from .streaming import inventory as inventory_stream
 from .streaming import monitor
 from .streaming import sales as sales_stream
-from .plans import arrivals, customer, date_dimension as calendar_plan, customer_history, inventory, product, quality, sales, store, web
-from .functions.dates import BATCH_EPOCH
-from .session import new_work_dir, read_source
-from .sources.stage import extract_batches, read_batches
 from .specs import (
     CUSTOMER_ADDRESS,
     ECOM_CUSTOMER,

@@ -29,19 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import fs
-from ..sources.snapshots import VersionedTable
 from ..sources.stage import extract_batches, read_batches
-from ..specs import (
-    INV_SUPPLIER,
-    ORDER1,
-    ORDER_LINE_ITEM,
-    PRODUCT,
-    SALES_FACT_SCHEMA,
-    SOURCE_TABLES,
-    STORE,
-    STORE_LOCATION,
-    STORE_SALES,
-)
+from ..specs import SALES_FACT_SCHEMA, SOURCE_TABLES
 from . import date_dimension as D
 from . import product as P
 from . import sales as S

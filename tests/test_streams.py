@@ -9,7 +9,7 @@ from starload.plans import customer as C
 from starload.plans import inventory as I
 from starload.plans import sales as S
 from starload.session import read_table
-from starload.specs import CUSTOMER_ADDRESS, ECOM_CUSTOMER, ECOM_FEED_SCHEMA, STORE_SALES
+from starload.specs import CUSTOMER_ADDRESS, ECOM_CUSTOMER, ECOM_FEED_SCHEMA
 from starload.streaming import ecom, inventory, sales
 from starload.streaming.feed import accepted_rows, parse_messages
 
