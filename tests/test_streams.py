@@ -105,3 +105,15 @@ def test_feed_dimension_with_early_batches_arriving_last(spark, small):
     once = parse_messages(feed.dropDuplicates(["msg_topic", "msg_partition", "msg_offset"]))
     want = C.customer_dimension(accepted_rows(once, ECOM_CUSTOMER), accepted_rows(once, CUSTOMER_ADDRESS))
     _same(got, want)
+
+
+def test_landed_rows_are_source_rows(spark, small):
+    # The odd tables null values after the feed was written, so the real tables are used.
+    work = _tmp("landed")
+    ingested = ecom.ingest_ecom_stream(spark, small, work, "ecom_feed.parquet")
+    assert ingested.where(F.col("reject_reason").isNull()).count() > 0
+    for spec in (ECOM_CUSTOMER, CUSTOMER_ADDRESS):
+        landed = ecom.landed(spark, work, spec)
+        source = read_table(spark, small, spec.name)
+        assert landed.count() > 0
+        assert landed.select(*spec.columns).exceptAll(source.select(*spec.columns)).count() == 0
