@@ -14,7 +14,9 @@ from .mixing import with_copies
 from .packing import pack_documents
 from .personal_data import personal_data
 from .repeated_passages import drop_repeated_passages
+from .shingle_join import near_duplicates
 from .site_lines import drop_site_lines
+from .toxicity import THRESHOLD, labelled_texts, score_toxicity
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,3 +70,18 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     """How probable each text is to a byte model and to word counts, learned from six of seven documents."""
     seventh = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
     return score_texts(_documents(spark, tables), F.coalesce(seventh, F.lit(False)))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return near_duplicates(_documents(spark, tables), shingle=4, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic each text is, learned from the labels of three of four documents."""
+    docs = _documents(spark, tables).select("doc_id", "text")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    scored = score_toxicity(docs, labelled_texts(docs, labels).where(~held_out))
+    predicted = (F.col("_score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("_score").alias("score"), predicted)
