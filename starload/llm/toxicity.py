@@ -11,8 +11,9 @@ Everything is trained here, in numpy, on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,9 @@ WINDOW = 64
 STRIDE = 48
 HIDDEN = 8
 #: Labelled texts trained on, at most so many of each class, picked by a hash of doc_id.
-SAMPLE = {1: 4000, 0: 6000}
+SAMPLE = {1: 2000, 0: 3000}
 GRAM = 5
+GRAM_HASHES = 1 << 20
 FOLDS = 3
 THRESHOLD = 0.3
 CACHED_WORDS = 500_000
@@ -36,35 +38,30 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(_SPACES).split()
 
 
-def grams(word: bytes) -> set[bytes]:
+def grams(word: bytes) -> list[int]:
+    """Hashes of the character runs of a word with its ends marked."""
     closed = b"^" + word + b"$"
-    return {closed[i : i + GRAM] for i in range(max(1, len(closed) - GRAM + 1))}
+    return [crc32(closed[i : i + GRAM]) % GRAM_HASHES for i in range(max(1, len(closed) - GRAM + 1))]
 
 
-def leanings(docs: list[set[bytes]], toxic: np.ndarray) -> dict[bytes, float]:
-    """Log odds of each string between toxic and clean texts, drawn to 0 where it is rare."""
-    with_it = [Counter(), Counter()]
-    for strings, label in zip(docs, toxic, strict=True):
-        with_it[label].update(strings)
+def leanings(docs: list[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, log odds between the toxic and clean texts that hold it, drawn to 0 if rare."""
+    with_it = [np.bincount(np.concatenate([docs[i] for i in np.flatnonzero(toxic == label)]), minlength=size) for label in (0, 1)]
     n = np.bincount(toxic, minlength=2)
-    out = {}
-    for string in with_it[0].keys() | with_it[1].keys():
-        clean, bad = with_it[0][string], with_it[1][string]
-        if clean + bad > 1:
-            odds = np.log((bad + 0.5) / (n[1] + 1)) - np.log((clean + 0.5) / (n[0] + 1))
-            out[string] = float(np.clip(odds * (clean + bad) / (clean + bad + 4), -4, 4))
-    return out
+    odds = np.log((with_it[1] + 0.5) / (n[1] + 1)) - np.log((with_it[0] + 0.5) / (n[0] + 1))
+    seen = with_it[0] + with_it[1]
+    return np.where(seen > 1, np.clip(odds * seen / (seen + 4), -4, 4), 0).astype("f4")
 
 
 class WordInputs(dict):
-    """Row numbers of words in ``table``, which grows by the inputs of each new word."""
+    """Row numbers of words in ``table()``, which grows by the inputs of each new word; row 0 stands for no word."""
 
-    def __init__(self, by_word: dict[bytes, float], by_gram: dict[bytes, float]):
+    def __init__(self, by_word: dict[bytes, float], by_gram: array):
         super().__init__()
         self._by_word, self._by_gram, self.rows = by_word, by_gram, [(0.0, 0.0, 0.0, 0.0)]
 
     def __missing__(self, word: bytes) -> int:
-        lean = [self._by_gram.get(g, 0.0) for g in grams(word)]
+        lean = [self._by_gram[g] for g in grams(word)]
         self.rows.append((self._by_word.get(word, 0.0), max(lean), sum(lean) / len(lean), min(len(word), 20) / 20))
         self[word] = number = len(self.rows) - 1
         return number
@@ -93,11 +90,11 @@ class Network:
 
     def _read(self, way: str, table: np.ndarray, windows: np.ndarray, keep: list | None) -> np.ndarray:
         """States after each word, (position, window, unit); the gates of one word are tanh curves moved to 0..1."""
-        into, across = table @ self.p[f"x{way}"] + self.p[f"c{way}"], self.p[f"h{way}"]
+        into, across, shift = self.p[f"x{way}"], self.p[f"h{way}"], self.p[f"c{way}"]
         state = np.zeros((len(windows), HIDDEN), "f4")
         states = np.empty((WINDOW, len(windows), HIDDEN), "f4")
         for t in range(WINDOW) if way == "f" else reversed(range(WINDOW)):
-            given, held = into[windows[:, t]], state @ across
+            given, held = table.take(windows[:, t], axis=0) @ into + shift, state @ across
             gates = 0.5 + 0.5 * np.tanh(given[:, : 2 * HIDDEN] + held[:, : 2 * HIDDEN])
             reset, update = gates[:, :HIDDEN], gates[:, HIDDEN:] * (windows[:, t] > 0)[:, None]
             new = np.tanh(given[:, 2 * HIDDEN :] + reset * held[:, 2 * HIDDEN :])
@@ -145,7 +142,7 @@ class Network:
             g |= {f"x{way}": gx, f"h{way}": gh, f"c{way}": gc}
         return g
 
-    def fit(self, table: np.ndarray, windows: np.ndarray, labels: np.ndarray, steps: int = 500, batch: int = 256, rate: float = 0.01) -> None:
+    def fit(self, table: np.ndarray, windows: np.ndarray, labels: np.ndarray, steps: int = 120, batch: int = 384, rate: float = 0.05) -> None:
         rng = np.random.default_rng(0)
         mean, spread = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         for step in range(1, steps + 1):
@@ -161,28 +158,34 @@ class Scorer:
 
     def __init__(self, texts: list[bytes], toxic: np.ndarray, share: float):
         """``share`` is the share of toxic texts to expect, where the sample holds another."""
-        split = [words_of(t) for t in texts]
-        words = [set(w) for w in split]
-        runs = [set().union(*map(grams, w)) if w else set() for w in words]
-        fold = np.arange(len(texts)) % FOLDS
-        tables, windows, above = [], [], 1
+        number: dict[bytes, int] = {}
+        split = [np.array([number.setdefault(w, len(number)) for w in words_of(t)], "i4") for t in texts]
+        runs = [np.array(grams(w)) for w in number]
+        sizes = np.array(list(map(len, runs)))
+        flat, begins = np.concatenate([*runs, np.zeros(0, "i8")]), np.cumsum(sizes) - sizes
+        lengths = np.minimum(np.fromiter(map(len, number), "i8"), 20) / 20
+        words = [np.unique(w) for w in split]
+        by_runs = [np.unique(np.concatenate([*(runs[i] for i in w), np.zeros(0, "i8")])).astype("i8") for w in words]
+
+        fold, tables, windows = np.arange(len(texts)) % FOLDS, [np.zeros((1, 4), "f4")], np.zeros((len(texts), WINDOW), "i8")
         # A text's own label must not speak through its inputs: its fold is read with the other folds' leanings.
         for f in range(FOLDS):
             rest = np.flatnonzero(fold != f)
-            inputs = WordInputs(*(leanings([kind[i] for i in rest], toxic[rest]) for kind in (words, runs)))
+            by_word = leanings([words[i] for i in rest], toxic[rest], len(number))
+            lean = leanings([by_runs[i] for i in rest], toxic[rest], GRAM_HASHES)[flat]
+            strongest = np.maximum.reduceat(lean, begins)
+            tables.append(np.column_stack([by_word, strongest, np.add.reduceat(lean, begins) / sizes, lengths]).astype("f4"))
+            worth = np.concatenate([[0], np.maximum(np.maximum(by_word, strongest), 0)])
             for i in np.flatnonzero(fold == f):
-                cut = windows_of(np.fromiter(map(inputs.__getitem__, split[i]), "i4", len(split[i])))
-                lean = np.array(inputs.rows)[:, :2].max(axis=1) if len(cut) > 1 else None
+                cut = windows_of(split[i] + 1)
                 # Where a text is toxic is unknown: the window that leans most stands for it, in clean texts too.
-                best = cut[np.maximum(lean[cut], 0).sum(axis=1).argmax()] if len(cut) > 1 else cut[0]
-                windows.append((i, np.where(best > 0, best + above - 1, 0)))
-            tables.append(inputs.table()[1:])
-            above += len(tables[-1])
-        order, cut = zip(*windows, strict=True)
-        table = np.concatenate([np.zeros((1, 4), "f4"), *tables])
-        self.network = Network(table.shape[1])
-        self.network.fit(table, np.array(cut), toxic[list(order)].astype("f4"))
-        self.by_word, self.by_gram = leanings(words, toxic), leanings(runs, toxic)
+                best = cut[worth[cut].sum(axis=1).argmax()]
+                windows[i] = np.where(best > 0, best + f * len(number), 0)
+        self.network = Network(4)
+        self.network.fit(np.concatenate(tables), windows, toxic.astype("f4"))
+        lean = leanings(words, toxic, len(number)).tolist()
+        self.by_word = {w: x for w, x in zip(number, lean, strict=True) if x}
+        self.by_gram = array("f", leanings(by_runs, toxic, GRAM_HASHES).tobytes())
         sampled = toxic.mean()
         self.shift = np.log(share / (1 - share)) - np.log(sampled / (1 - sampled))
 
@@ -191,7 +194,7 @@ class Scorer:
         cut = [windows_of(np.fromiter(map(inputs.__getitem__, w), "i4", len(w))) for w in map(words_of, texts)]
         begins = np.cumsum([0, *map(len, cut)])[:-1]
         windows, table = np.concatenate(cut), inputs.table()
-        logits = np.concatenate([self.network.forward(table, windows[i : i + 4096]) for i in range(0, len(windows), 4096)])
+        logits = np.concatenate([self.network.forward(table, windows[i : i + 2048]) for i in range(0, len(windows), 2048)])
         return 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(logits, begins) + self.shift, -50, 50)))
 
 
