@@ -10,10 +10,10 @@ repeated as often as the counts allow, so equal lengths cost no extra work.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,8 @@ SEQUENCE = 2048
 END_ID = 1
 #: Documents per packing bucket; a bucket leaves a few unfilled sequences at its end.
 BUCKET_DOCS = 6000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+MARKS = ".,;:!?"
 
 
 class WordEncoder(dict):
@@ -44,8 +45,15 @@ class WordEncoder(dict):
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
             new = list(words)
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        # The vocabulary is lower-case and a letter never joins with a following mark: "Word," is "word" and ",".
+        parts = [(w, c, w[len(c) :]) for w in new if (c := w.rstrip(MARKS)) and w.isascii() and c[-1].isalpha()]
+        parts = [(w, c.lower(), tail) for w, c, tail in parts]
+        whole = set(new).difference(w for w, _, _ in parts)
+        unknown = [w for w in whole.union(*((c, tail) for _, c, tail in parts)) if w not in self]
+        for word, found in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
             self[word] = np.array(found.ids, "<u4").tobytes()
+        for word, core, tail in parts:
+            self[word] = self[core] + self[tail]
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -53,18 +61,22 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+@cache
+def encoder(path: str) -> WordEncoder:
+    """The encoder of a worker process, which keeps what it has learned from task to task."""
+    return WordEncoder(path)
+
+
 def pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> DataFrame:
     """Documents as token pieces of at most ``sequence`` ids, each text followed by one end id."""
-    name = os.path.basename(vocabulary)
-    folder = os.path.dirname(vocabulary)
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(os.path.join(folder, name))
+        words = encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text or "") + end
+                ids = words.encode(text or "") + end
                 n = len(ids) // 4
                 for start in range(0, n, sequence):
                     part = ids[4 * start : 4 * (start + sequence)]

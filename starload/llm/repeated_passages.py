@@ -11,49 +11,26 @@ travel; windows repeated inside a block are found there.
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import BLOCK_BYTES, answered, by_bucket, in_order, in_several, text_blocks
+from .word_hashes import BASE, INVERSE, mixed, powers, word_hashes
 
 WINDOW = 35
 #: Words in the runs that minimisers are chosen from.
 RUN = 8
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values over the whole range."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxhash.xxh32_intdigest(word)
-        return found
-
-
 def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
-    """A hash of each k consecutive 32-bit word hashes, by differences of one running sum."""
+    """A hash of each k consecutive word hashes, by differences of one running sum."""
     n = len(words)
     if n < k:
         return np.empty(0, "u8")
-    powers = np.ones(n, "u8")
-    powers[1:] = _BASE
-    inverse = np.ones(n - k + 1, "u8")
-    inverse[1:] = _INVERSE
     sums = np.zeros(n + 1, "u8")
-    np.cumsum(mixed(words.astype("u8") + np.uint64(1)) * np.cumprod(powers), out=sums[1:])
-    return mixed((sums[k:] - sums[: n - k + 1]) * np.cumprod(inverse))
+    np.cumsum(mixed(words.astype("u8") + np.uint64(1)) * powers(BASE, n), out=sums[1:])
+    return mixed((sums[k:] - sums[: n - k + 1]) * powers(INVERSE, n - k + 1))
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -69,11 +46,9 @@ class Block:
     """The words of a block's documents, its windows and how they fall into super-k-mers."""
 
     def __init__(self, texts: list[bytes], window: int):
-        self.words = [t.split() for t in texts]
-        sizes = np.array([len(w) for w in self.words], "i8")
+        hashes, sizes = word_hashes(texts)
         self.ends = np.cumsum(sizes)
-        hashes = _WordHashes()
-        self.hashes = np.fromiter(map(hashes.__getitem__, chain.from_iterable(self.words)), "u4", int(sizes.sum()))
+        self.hashes = (hashes >> np.uint64(32)).astype("u4")
         self.starts = window_starts(sizes, window)
         self.minimisers = np.empty(0, "u8")
         if len(self.starts):
@@ -194,7 +169,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes: i
         np.add.at(edges, hit + window, -1)
         keep = np.cumsum(edges)[:-1] == 0
         out, begin = [], 0
-        for doc, words, end in zip(rows["doc_id"], block.words, block.ends, strict=True):
+        for doc, text, end in zip(rows["doc_id"], rows["text"], block.ends, strict=True):
+            words = text.split()
             mask = keep[begin:end]
             kept = words if mask.all() else [words[i] for i in np.flatnonzero(mask)]
             out.append((doc, len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")))

@@ -16,17 +16,16 @@ link, and links are found exactly, in three steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .blocks import written_once
 from .components import components
-from .repeated_passages import mixed, run_hashes
+from .repeated_passages import run_hashes
+from .word_hashes import mixed, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
@@ -37,17 +36,9 @@ FANOUT = 32
 FAMILY_PART = 4096
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
 def shingle_sets(texts: list[bytes], shingle: int) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's different shingles; a shorter text is one shingle, an empty one has none."""
-    words = [t.lower().split() for t in texts]
-    sizes = np.fromiter(map(len, words), "i8", len(words))
-    hashes = np.fromiter(map(_WordHashes().__getitem__, chain.from_iterable(words)), "u8", int(sizes.sum()))
+    hashes, sizes = word_hashes([t.lower() for t in texts])
     runs, end = run_hashes(hashes, shingle), 0
     for size in sizes.tolist():
         begin, end = end, end + size
