@@ -323,7 +323,7 @@ def approx_distinct_products_per_store(spark: SparkSession, root: str) -> DataFr
         F.col("store_sales_store_id").isNotNull() & F.col("store_sales_product_id").isNotNull()
     )
     return s.groupBy("store_sales_store_id").agg(
-        F.count(F.lit(1)).alias("sales"), F.approx_count_distinct("store_sales_product_id", 0.01).alias("products")
+        F.count(F.lit(1)).alias("sales"), F.hll_sketch_estimate(F.hll_sketch_agg("store_sales_product_id", 14)).alias("products")
     )
 
 

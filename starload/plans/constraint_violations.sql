@@ -39,7 +39,7 @@ SELECT 'product', 'orphan', (SELECT count(*) FROM product x WHERE x.product_pref
 UNION ALL
 SELECT 'inv_supplier' AS source_table, 'null_key' AS rule, count(*) FILTER (WHERE supplier_id IS NULL) AS violations FROM inv_supplier
 UNION ALL
-SELECT 'inv_supplier', 'too_long', count(*) FILTER (WHERE coalesce(length(supplier_name) > 80, false) OR coalesce(length(supplier_address) > 80, false) OR coalesce(length(supplier_primary_contact_name) > 80, false) OR coalesce(length(supplier_primary_contact_phone) > 80, false) OR coalesce(length(supplier_web_site) > 80, false)) FROM inv_supplier
+SELECT 'inv_supplier', 'too_long', count(*) FILTER (WHERE coalesce(length(supplier_name) > 80, false) OR coalesce(length(supplier_address) > 80, false) OR coalesce(length(supplier_primary_contact_name) > 80, false) OR coalesce(length(supplier_primary_contact_phone) > 80, false) OR coalesce(length(supplier_secondary_contact_name) > 80, false) OR coalesce(length(supplier_secondary_contact_phone) > 80, false) OR coalesce(length(supplier_web_site) > 80, false)) FROM inv_supplier
 UNION ALL
 SELECT 'inv_supplier', 'repeated_key', count(*) FROM (SELECT supplier_id, batch_id FROM (SELECT DISTINCT * FROM inv_supplier) WHERE supplier_id IS NOT NULL GROUP BY supplier_id, batch_id HAVING count(*) >= 2)
 UNION ALL

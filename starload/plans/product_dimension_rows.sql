@@ -23,7 +23,7 @@ SELECT supplier_id, min(batch_id) AS first_batch_id,
        arg_max(supplier_updated_at, batch_id) AS last_updated_at
 FROM (
     SELECT * FROM inv_supplier WHERE supplier_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY batch_id, supplier_id ORDER BY supplier_updated_at DESC NULLS LAST, supplier_name DESC NULLS LAST, supplier_address DESC NULLS LAST, supplier_primary_contact_name DESC NULLS LAST, supplier_primary_contact_phone DESC NULLS LAST, supplier_web_site DESC NULLS LAST, supplier_introduction_date DESC NULLS LAST, supplier_is_preferred DESC NULLS LAST, supplier_is_active DESC NULLS LAST, supplier_inserted_at DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY batch_id, supplier_id ORDER BY supplier_updated_at DESC NULLS LAST, supplier_name DESC NULLS LAST, supplier_address DESC NULLS LAST, supplier_primary_contact_name DESC NULLS LAST, supplier_primary_contact_phone DESC NULLS LAST, supplier_secondary_contact_name DESC NULLS LAST, supplier_secondary_contact_phone DESC NULLS LAST, supplier_web_site DESC NULLS LAST, supplier_introduction_date DESC NULLS LAST, supplier_is_preferred DESC NULLS LAST, supplier_is_active DESC NULLS LAST, supplier_inserted_at DESC NULLS LAST) = 1
 ) GROUP BY supplier_id
 )
 SELECT row_number() OVER (ORDER BY p.first_batch_id, p.product_id) AS product_surrogate_key,

@@ -269,12 +269,12 @@ def sales_by_store_state(fact: DataFrame, store_dim: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_buyers_by_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers_by_month(fact: DataFrame, log_buckets: int = 14) -> DataFrame:
     return (
         counted(fact)
         .where(F.col("customer_key") != UNKNOWN_KEY)
         .groupBy("sales_month", "channel")
-        .agg(F.approx_count_distinct("customer_key", rsd).alias("buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", log_buckets)).alias("buyers"))
     )
 
 

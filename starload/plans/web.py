@@ -108,8 +108,7 @@ def product_pair_affinity(orders: DataFrame, lines: DataFrame, top: int = 100, p
 def approx_order_value_quantiles(orders: DataFrame, lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     o, li = counted_orders(orders, lines)
     values = (
-        li.where(F.col("order_line_item_product_id").isNotNull())
-        .groupBy("order_id")
+        li.groupBy("order_id")
         .agg(F.sum(line_amount(F.col("order_line_item_quantity"), F.col("order_line_item_unit_price"))).alias("_v"))
         .where(F.col("_v").isNotNull())
     )

@@ -160,6 +160,7 @@ INV_SUPPLIER = TableSpec(
     schema=_schema(
         "supplier_id BIGINT, supplier_name STRING, supplier_address STRING, "
         "supplier_primary_contact_name STRING, supplier_primary_contact_phone STRING, "
+        "supplier_secondary_contact_name STRING, supplier_secondary_contact_phone STRING, "
         "supplier_web_site STRING, supplier_introduction_date DATE, supplier_is_preferred BOOLEAN, "
         "supplier_is_active BOOLEAN, supplier_inserted_at TIMESTAMP_NTZ, "
         "supplier_updated_at TIMESTAMP_NTZ, batch_id BIGINT"

@@ -21,12 +21,15 @@ from ..sources import fs
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Stream the Parquet files of ``folder``, or of the table that ``pattern`` names in it.
+
+    A table may be one file or a folder of part files.  The bracketed dot makes
+    its path a pattern, which the file source resolves to either.
+    """
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern.replace('.', '[.]')}" if pattern else folder)
 
 
 def epoch_path(base: str, epoch: int) -> str:

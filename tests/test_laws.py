@@ -140,8 +140,7 @@ def test_order_value_quantiles_are_order_values_of_the_right_rank(spark, small):
     orders, lines = jobs.read_source(spark, small, jobs.ORDER1), jobs.read_source(spark, small, jobs.ORDER_LINE_ITEM)
     o, li = web.counted_orders(orders, lines)
     values = (
-        li.where(F.col("order_line_item_product_id").isNotNull())
-        .groupBy("order_id")
+        li.groupBy("order_id")
         .agg(F.sum(line_amount(F.col("order_line_item_quantity"), F.col("order_line_item_unit_price"))).alias("v"))
         .where(F.col("v").isNotNull())
         .join(o, "order_id")
