@@ -26,7 +26,7 @@ DEPTH = 6
 #: The end of a text; no word holds white space.
 END = b"\n"
 #: Rarely met contexts are left to shorter ones, so that a model never has more nodes than this.
-MAX_NODES = 4_000_000
+MAX_NODES = 1_000_000
 
 _UNPACKED = "bucket int, block int, words binary, counts binary"
 
