@@ -10,10 +10,12 @@ repeated as often as the counts allow, so equal lengths cost no extra work.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,9 @@ END_ID = 1
 #: Documents per packing bucket; a bucket leaves a few unfilled sequences at its end.
 BUCKET_DOCS = 6000
 CACHED_WORDS = 1_000_000
-MARKS = ".,;:!?"
+JOINED_WORDS = 1000
+#: ASCII punctuation but for the apostrophe, which the vocabulary joins with some letters.
+MARKS = string.punctuation.replace("'", "")
 
 
 class WordEncoder(dict):
@@ -39,6 +43,19 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._closes = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._closes[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids_of_letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of strings of letters, in one call: each is one word to the vocabulary and ends with a closing token."""
+        joined = b"".join(self._ids([" ".join(words)]))
+        ends = 4 * (1 + np.flatnonzero(self._closes[np.frombuffer(joined, "<u4")]))
+        if len(ends) != len(words):  # Unicode normalisation took a letter apart.
+            return iter(self._ids(words))
+        return (joined[a:b] for a, b in pairwise([0, *ends.tolist()]))
 
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self]
@@ -46,12 +63,22 @@ class WordEncoder(dict):
             self.clear()
             new = list(words)
         # The vocabulary is lower-case and a letter never joins with a following mark: "Word," is "word" and ",".
-        parts = [(w, c, w[len(c) :]) for w in new if (c := w.rstrip(MARKS)) and w.isascii() and c[-1].isalpha()]
-        parts = [(w, c.lower(), tail) for w, c, tail in parts]
-        whole = set(new).difference(w for w, _, _ in parts)
-        unknown = [w for w in whole.union(*((c, tail) for _, c, tail in parts)) if w not in self]
-        for word, found in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        parts, letters, others = [], set(), set()
+        for word in new:
+            core = word.rstrip(MARKS)
+            if core.isalpha():
+                tail = word[len(core) :]
+                core = core.lower() if core.isascii() else core
+                parts.append((word, core, tail))
+                letters.add(core)
+                others.add(tail)
+            else:
+                others.add(word)
+        letters, others = ([w for w in found if w not in self] for found in (letters, others))
+        for start in range(0, len(letters), JOINED_WORDS):
+            some = letters[start : start + JOINED_WORDS]
+            self.update(zip(some, self._ids_of_letters(some), strict=True))
+        self.update(zip(others, self._ids(others), strict=True))
         for word, core, tail in parts:
             self[word] = self[core] + self[tail]
 
@@ -129,14 +156,13 @@ def fill_sequences(counts: dict[int, int], sequence: int = SEQUENCE) -> Iterator
         yield chosen, times
 
 
-def pack(cut: DataFrame, sequence: int = SEQUENCE, buckets: int | None = None) -> DataFrame:
+def pack(cut: DataFrame, buckets: int, sequence: int = SEQUENCE) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
     ``cut`` has at least doc_id, start and length.  Pieces of one document may
     land in different sequences.  The result is the same in every run, apart
     from which of several identical rows takes which place.
     """
-    n = buckets or max(1, round(cut.where("start = 0").count() / BUCKET_DOCS))
     names = [c for c in cut.columns if c != "_bucket"]
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -157,7 +183,7 @@ def pack(cut: DataFrame, sequence: int = SEQUENCE, buckets: int | None = None) -
         return rows[names].assign(sequence_id=(int(key[0]) << 32) + ids, offset=offsets)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.select(names).schema)
-    dealt = cut.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "start", F.lit("pack")), F.lit(n)))
+    dealt = cut.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "start", F.lit("pack")), F.lit(buckets)))
     return dealt.groupBy("_bucket").applyInPandas(place, f"{schema}, sequence_id long, offset long")
 
 
@@ -167,4 +193,4 @@ def pack_documents(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -
     Returns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
     offset``.  A NULL or empty text is one piece that holds the end id alone.
     """
-    return pack(pieces(docs, vocabulary, sequence), sequence)
+    return pack(pieces(docs, vocabulary, sequence), max(1, round(docs.count() / BUCKET_DOCS)), sequence)
