@@ -30,6 +30,8 @@ from .word_hashes import mixed, word_hashes
 SHINGLE = 5
 PERCENT = 80
 GROUPS = 64
+#: Bytes of text hashed at once.
+HASHED_BYTES = 1_000_000
 #: Points under one node of the tree.
 FANOUT = 32
 #: Sets of a family that one task joins; larger families are dealt out.
@@ -38,17 +40,20 @@ FAMILY_PART = 4096
 
 def shingle_sets(texts: list[bytes], shingle: int) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's different shingles; a shorter text is one shingle, an empty one has none."""
-    hashes, sizes = word_hashes([t.lower() for t in texts])
-    runs, end = run_hashes(hashes, shingle), 0
-    for size in sizes.tolist():
-        begin, end = end, end + size
-        yield np.unique(runs[begin : end - shingle + 1]) if size >= shingle else run_hashes(hashes[begin:end], size) if size else runs[:0]
-
-
-def size_classes(most: int) -> np.ndarray:
-    """Upper ends of the size classes, each about half as large again as the one before."""
+    ends = np.cumsum(np.fromiter(map(len, texts), "i8", len(texts)))
+    # A few texts at a time: hashing takes many times their bytes.
+    for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // HASHED_BYTES)) + 1):
+        hashes, sizes = word_hashes([texts[i].lower() for i in group])
+        runs, end = run_hashes(hashes, shingle), 0
+        for size in sizes.tolist():
+            begin, end = end, end + size
+            yield np.unique(runs[begin : end - shingle + 1]) if size >= shingle else run_hashes(hashes[begin:end], size) if size else runs[:0]
+
+
+def size_classes() -> np.ndarray:
+    """Upper ends of the size classes of all possible sets, each about half as large again as the one before."""
     ends = [1]
-    while ends[-1] < most:
+    while ends[-1] < 1 << 40:
         ends.append(max(ends[-1] + 1, ends[-1] * 3 // 2))
     return np.array(ends)
 
@@ -64,7 +69,7 @@ def range_keys(found: np.ndarray, percent: int, ends: np.ndarray) -> np.ndarray:
     n, keys = len(found), []
     sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(mixed(found))])
     for level in range(np.searchsorted(ends, n), np.searchsorted(ends, n * 100 // percent) + 1):
-        differences = 2 * int(ends[min(level, len(ends) - 1)]) * (100 - percent) // (100 + percent)
+        differences = 2 * int(ends[level]) * (100 - percent) // (100 + percent)
         spare = 1 + differences // 24
         ranges = differences + 1 + spare
         edges = np.searchsorted(found >> np.uint64(32), (np.arange(ranges + 1, dtype="u8") << np.uint64(32)) // np.uint64(ranges))
@@ -147,11 +152,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ends = size_classes()
         for batch in batches:
             seen, rows = set(), []
-            sets = list(shingle_sets([t or b"" for t in batch["text"]], shingle))
-            ends = size_classes(2 * max(map(len, sets), default=1))
-            for doc, found in zip(batch["doc_id"], sets, strict=True):
+            for doc, found in zip(batch["doc_id"], shingle_sets([t or b"" for t in batch["text"]], shingle), strict=True):
                 key = set_key(found)
                 # Equal sets give out their keys once a batch.
                 new = len(found) and key not in seen
