@@ -35,8 +35,17 @@ def latest_per_key(
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def current_image(df: DataFrame, key: str, updated_at: str, batch: str = "batch_id") -> DataFrame:
-    """One row per key: greatest batch id, then greatest update timestamp."""
+def current_image(
+    df: DataFrame, key: str, updated_at: str, batch: str = "batch_id", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per key: greatest batch id, then greatest update timestamp.
+
+    ``columns`` names what the caller needs besides the key.  Only these are
+    read and shuffled, and only these break ties between different rows.
+    """
+    if columns:
+        needed = {key, updated_at, batch, *columns}
+        df = df.select(*[c for c in df.columns if c in needed])
     return latest_per_key(df.where(F.col(key).isNotNull()), key, [batch, updated_at])
 
 

@@ -110,7 +110,7 @@ class DailyWarehouse:
         """Fact rows the batches can have changed, recomputed from the current images."""
         in_run = F.col("batch_id").isin(todo)
         orders, lines, sales = staged["order1"], staged["order_line_item"], staged["store_sales"]
-        cur_orders = S.current_orders(orders)
+        cur_orders = S.current_orders(orders, S.ORDER_COLUMNS)
         new_customers = customer_dim.select("customer_key")
         if before is not None:
             new_customers = new_customers.join(before.select("customer_key"), "customer_key", "left_anti")

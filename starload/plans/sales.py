@@ -13,6 +13,8 @@ landing on the partition of the NULL key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +27,30 @@ from ..specs import SALES_FACT_SCHEMA
 UNKNOWN_KEY = -1
 FACT_COLUMNS = [f.name for f in SALES_FACT_SCHEMA.fields]
 
+# What the fact takes from each source.
+ORDER_COLUMNS = ["customer_id", "order_execution_time", "order_cancelled"]
+LINE_COLUMNS = ["order_id", "order_line_item_product_id", "order_line_item_quantity", "order_line_item_unit_price"]
+STORE_SALE_COLUMNS = [
+    "store_sales_store_id",
+    "store_sales_product_id",
+    "store_sales_quantity",
+    "store_sales_unit_price",
+    "store_sales_transaction_type",
+    "store_sales_transaction_date",
+    "store_sales_loyalty_number",
+]
+
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    return current_image(orders, "order_id", "order_line_item_updated_at")
+def current_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_image(orders, "order_id", "order_line_item_updated_at", columns=columns)
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    return current_image(lines, "order_line_item_id", "order_line_item_updated_at")
+def current_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_image(lines, "order_line_item_id", "order_line_item_updated_at", columns=columns)
 
 
-def current_store_sales(store_sales: DataFrame) -> DataFrame:
-    return current_image(store_sales, "store_sales_id", "store_sales_updated_at")
+def current_store_sales(store_sales: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_image(store_sales, "store_sales_id", "store_sales_updated_at", columns=columns)
 
 
 def loyalty_owners(dimension: DataFrame) -> DataFrame:
@@ -58,11 +73,9 @@ def _resolve(df: DataFrame, col: str, keys: DataFrame, key_col: str, out: str) -
 
 
 def online_fact(orders: DataFrame, lines: DataFrame, dimension: DataFrame, products: DataFrame) -> DataFrame:
-    o = current_orders(orders).select(
-        "order_id", "customer_id", "order_execution_time", "order_cancelled"
-    )
+    o = current_orders(orders, ORDER_COLUMNS).select("order_id", *ORDER_COLUMNS)
     o = _resolve(o, "customer_id", dimension, "customer_key", "customer_key")
-    li = current_lines(lines)
+    li = current_lines(lines, LINE_COLUMNS)
     j = li.join(o, "order_id", "left")
     j = _resolve(j, "order_line_item_product_id", products, "product_id", "product_key")
     return j.select(
@@ -82,7 +95,7 @@ def online_fact(orders: DataFrame, lines: DataFrame, dimension: DataFrame, produ
 
 
 def store_fact(store_sales: DataFrame, dimension: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    s = current_store_sales(store_sales)
+    s = current_store_sales(store_sales, STORE_SALE_COLUMNS)
     owners = loyalty_owners(dimension)
     with_number = s.where(F.col("store_sales_loyalty_number").isNotNull()).join(
         owners, F.col("store_sales_loyalty_number") == F.col("loyalty_number"), "left"
@@ -213,8 +226,8 @@ def customer_lifetime_sales(fact: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def online_sales_by_shipping_state(fact: DataFrame, orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    o = current_orders(orders).select("order_id", "order_shipping_address_id")
-    a = current_image(addresses, "customer_address_id", "customer_address_updated_at")
+    o = current_orders(orders, ["order_shipping_address_id"]).select("order_id", "order_shipping_address_id")
+    a = current_image(addresses, "customer_address_id", "customer_address_updated_at", columns=["customer_address"])
     text = F.col("customer_address")
     a = a.select(
         F.col("customer_address_id").alias("order_shipping_address_id"),
@@ -288,13 +301,13 @@ def sample_fact(fact: DataFrame, fraction: float = 0.01, seed: int = 5) -> DataF
 def fact_source_reconciliation(
     fact: DataFrame, orders: DataFrame, lines: DataFrame, store_sales: DataFrame
 ) -> DataFrame:
-    o = current_orders(orders).select("order_id", F.to_date("order_execution_time").alias("sale_date"))
-    online = current_lines(lines).join(o, "order_id", "left").select(
+    o = current_orders(orders, ORDER_COLUMNS).select("order_id", F.to_date("order_execution_time").alias("sale_date"))
+    online = current_lines(lines, LINE_COLUMNS).join(o, "order_id", "left").select(
         F.lit("online").alias("channel"),
         "sale_date",
         line_amount(F.col("order_line_item_quantity"), F.col("order_line_item_unit_price")).alias("amount"),
     )
-    store = current_store_sales(store_sales).select(
+    store = current_store_sales(store_sales, STORE_SALE_COLUMNS).select(
         F.lit("store").alias("channel"),
         F.col("store_sales_transaction_date").alias("sale_date"),
         line_amount(F.col("store_sales_quantity"), F.col("store_sales_unit_price")).alias("amount"),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_of
 from ..functions.money import line_amount
-from .sales import current_lines, current_orders
+from .sales import LINE_COLUMNS, ORDER_COLUMNS, current_lines, current_orders
 
 
 def cancelled_order_rate(orders: DataFrame) -> DataFrame:
-    o = current_orders(orders).where(F.col("order_execution_time").isNotNull())
+    o = current_orders(orders, ["order_execution_time", "order_cancelled"]).where(F.col("order_execution_time").isNotNull())
     return (
         o.groupBy(month_of(F.col("order_execution_time")).alias("order_month"))
         .agg(F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("order_cancelled"), 1)).alias("cancelled_orders"))
@@ -21,10 +21,10 @@ def cancelled_order_rate(orders: DataFrame) -> DataFrame:
 
 def counted_orders(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current orders that count (not cancelled, dated, with a current line) and their current lines."""
-    o = current_orders(orders).where(
+    o = current_orders(orders, ORDER_COLUMNS).where(
         ~F.coalesce(F.col("order_cancelled"), F.lit(False)) & F.col("order_execution_time").isNotNull()
     ).select("order_id", F.col("order_execution_time"), F.col("customer_id"))
-    li = current_lines(lines).join(o.select("order_id"), "order_id", "left_semi")
+    li = current_lines(lines, LINE_COLUMNS).join(o.select("order_id"), "order_id", "left_semi")
     o = o.join(li.select("order_id").distinct(), "order_id", "left_semi")
     return o, li
 
@@ -47,7 +47,7 @@ def basket_size_by_month(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_customers(orders: DataFrame) -> DataFrame:
-    o = current_orders(orders).where(
+    o = current_orders(orders, ORDER_COLUMNS).where(
         F.col("customer_id").isNotNull()
         & F.col("order_execution_time").isNotNull()
         & ~F.coalesce(F.col("order_cancelled"), F.lit(False))
