@@ -16,10 +16,11 @@ link, and links are found exactly, in three steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .blocks import written_once
@@ -36,6 +37,8 @@ HASHED_BYTES = 1_000_000
 FANOUT = 32
 #: Sets of a family that one task joins; larger families are dealt out.
 FAMILY_PART = 4096
+#: Linked groups of more sets are visited by others as a whole.
+HOST_SIZE = 32
 
 
 def shingle_sets(texts: list[bytes], shingle: int) -> Iterator[np.ndarray]:
@@ -168,7 +171,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     described = written_once(texts.mapInPandas(describe, schema))
     slim = described.select("doc_id", "n_shingles", "set_key")
 
-    links = components(_links(texts, slim, _families(described), shingle, percent))
+    links = components(_links(texts, described, _families(described), shingle, percent))
     kind = docs.schema["doc_id"].dataType
     grouped = slim.withColumn("doc_id", F.col("doc_id").cast(kind)).join(links, F.col("set_key") == F.col("node"), "left")
     grouped = grouped.withColumn("group", F.coalesce("root", "set_key")).select("doc_id", "n_shingles", "group")
@@ -184,7 +187,7 @@ def _families(described: DataFrame) -> DataFrame:
     return components(held.select(F.col("set_key").alias("a"), first.alias("b")).where("a <> b"))
 
 
-def _links(texts: DataFrame, slim: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, described: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links ``a, b`` between sets, enough to connect all that any links connect."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,15 +197,31 @@ def _links(texts: DataFrame, slim: DataFrame, families: DataFrame, shingle: int,
             rows = pd.DataFrame({"set_key": np.array(keys, "i8"), "shingles": [s.tobytes() for s in found]})
             yield rows.drop_duplicates("set_key")
 
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node").sort_values("node")
-        keys = rows["node"].to_numpy("i8")
-        pairs = link_sets([np.frombuffer(s, "u8") for s in rows["shingles"]], rows["known"].to_numpy("i8"), percent)
-        at = np.array(pairs, "i8").reshape(-1, 2)
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, first = np.unique(rows["node"].to_numpy("i8"), return_index=True)
+        found = [np.frombuffer(s, "u8") for s in rows["shingles"].to_numpy()[first]]
+        at = np.array(link_sets(found, rows["known"].to_numpy("i8")[first], percent), "i8").reshape(-1, 2)
         return pd.DataFrame({"a": keys[at[:, 0]], "b": keys[at[:, 1]]})
 
+    def linked_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links of every meeting, from rows sorted by meeting; most meetings are too small for a call each."""
+        waiting = None
+        for batch in chain(batches, [None]):
+            rows = waiting if batch is None else pd.concat([waiting, batch])
+            if rows is None or not len(rows):
+                continue
+            cells = rows[["meeting", "row", "column"]].to_numpy("i8")
+            cuts = [0, *(np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1).tolist()]
+            if batch is None:
+                cuts.append(len(rows))
+            # The last meeting of a batch may go on in the next one.
+            waiting = rows.iloc[cuts[-1] :]
+            found = [linked(rows.iloc[begin:end]) for begin, end in pairwise(cuts)]
+            if found:
+                yield pd.concat(found)
+
     # One document stands for each set; its text is read again for the set itself.
-    speakers = slim.join(families, F.col("set_key") == F.col("node")).groupBy("set_key").agg(F.min("doc_id").alias("_speaker"))
+    speakers = described.join(families, F.col("set_key") == F.col("node")).groupBy("set_key").agg(F.min("doc_id").alias("_speaker"))
     speaking = texts.join(speakers.select("_speaker").distinct(), F.col("doc_id").eqNullSafe(F.col("_speaker")), "left_semi")
     found = speaking.select("text").mapInPandas(sets, "set_key long, shingles binary")
     members = found.join(families, F.col("set_key") == F.col("node")).select("root", "node", "shingles")
@@ -211,23 +230,58 @@ def _links(texts: DataFrame, slim: DataFrame, families: DataFrame, shingle: int,
 
     own_part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-
-    def joined(placed: DataFrame) -> DataFrame:
-        return placed.groupBy("family", "part").applyInPandas(join, "a long, b long")
-
     # The family's first set visits all parts and so connects most of a group of near copies at once.
     visits = F.when((F.col("node") == F.col("family")) & (F.col("parts") > 1), everywhere).otherwise(F.array(own_part))
-    links = written_once(joined(members.withColumn("known", F.col("node")).withColumn("part", F.explode(visits))))
+    dealt = members.withColumn("known", F.col("node")).withColumn("part", F.explode(visits))
+    links = written_once(dealt.groupBy("family", "part").applyInPandas(linked, "a long, b long"))
     if not members.where("parts > 1").take(1):
         return links
-    # In dealt-out families, sets outside the largest group found so far then meet the sets of every part.
     known = components(links)
     labelled = members.where("parts > 1").join(known.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-    labelled = labelled.withColumn("known", F.coalesce("root", "node")).drop("_node", "root")
-    largest = labelled.groupBy("family", "known").count().groupBy(F.col("family").alias("_family")).agg(F.max_by("known", F.struct("count", "known")).alias("largest"))
-    labelled = labelled.join(largest, F.col("family") == F.col("_family")).drop("_family")
-    visits = F.when(F.col("known") == F.col("largest"), F.array(own_part)).otherwise(everywhere)
-    return links.unionByName(joined(labelled.withColumn("part", F.explode(visits))))
+    labelled = written_once(labelled.select("node", "shingles", F.coalesce("root", "node").alias("known")))
+    cell = ["meeting", "row", "column"]
+    placed = _meetings(described, labelled.select("node", "known")).join(labelled, "node")
+    return links.unionByName(placed.repartition(*cell).sortWithinPartitions(*cell).mapInPandas(linked_in_turn, "a long, b long"))
+
+
+def _meetings(described: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``meeting, row, column, node``: where sets of different groups that share a range can still be compared.
+
+    Sets of small groups meet by range.  A large group is host instead: sets of
+    smaller groups that share any range with it visit it once, whatever the
+    number of ranges.  Large meetings are cells of a grid, own sets by row and
+    guests by column, so that each own set meets each guest in one cell.
+    """
+    sizes = labelled.groupBy(F.col("known").alias("_known")).agg(F.count("*").alias("size"))
+    sized = labelled.join(sizes, F.col("known") == F.col("_known")).drop("_known")
+    ranges = described.select("set_key", F.explode("ranges").alias("range"))
+    held = ranges.join(sized, F.col("set_key") == F.col("node")).select("range", "node", "known", "size")
+    shared = held.groupBy("range").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high").select("range")
+    held = written_once(held.join(shared, "range").distinct())
+
+    # Ranges that the same sets share are one meeting.
+    small = held.where(F.col("size") <= HOST_SIZE)
+    meetings = small.groupBy("range").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.bit_xor(F.xxhash64("node")).alias("meeting"))
+    small = small.join(meetings.where("low < high"), "range").select("meeting", "node").distinct()
+    hosts = held.where(F.col("size") > HOST_SIZE).select("range", F.col("known").alias("meeting"), F.col("size").alias("host_size")).distinct()
+    smaller = F.struct("size", "known") < F.struct("host_size", "meeting")
+    guests = held.join(hosts, "range").where(smaller).select("meeting", "node").distinct()
+    own = sized.where(F.col("size") > HOST_SIZE).select(F.col("known").alias("meeting"), "node").unionByName(small)
+    guests = guests.unionByName(small)
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("meeting").agg(F.ceil(F.count("*") / FAMILY_PART).cast("int").alias(name))
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(of)).cast("int")
+
+    def each(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
+    grid = parts(own, "rows").join(parts(guests, "columns"), "meeting")
+    by_row = own.join(grid, "meeting").select("meeting", part("rows").alias("row"), each("columns").alias("column"), "node")
+    by_column = guests.join(grid, "meeting").select("meeting", each("rows").alias("row"), part("columns").alias("column"), "node")
+    return by_row.unionByName(by_column).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starload.llm import shingle_join
 from starload.llm.context_tree import score_texts
 from starload.llm.exact_dedup import CuckooIndex, drop_exact_copies, exact_copies
 from starload.llm.fingerprints import changed_sections, fingerprint, neighbour_report
@@ -187,3 +188,34 @@ def test_toxicity_is_learned(spark, docs, empty):
     scored = score_toxicity(table.where("doc_id >= 300"), table.where("doc_id < 300")).collect()
     assert np.mean([(r["_score"] >= 0.3) == (r["toxic"] == 1) for r in scored]) > 0.9
     assert score_toxicity(docs.select("doc_id", "text"), empty.selectExpr("doc_id", "text", "1 as toxic")).where("_score <> 0").count() == 0
+
+
+def test_near_duplicates_of_large_families(spark, monkeypatch):
+    """Families dealt out over many small parts give the same groups as comparing every pair."""
+    monkeypatch.setattr(shingle_join, "FAMILY_PART", 4)
+    monkeypatch.setattr(shingle_join, "HOST_SIZE", 3)
+    rng = random.Random(5)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    # Texts made up for the test: groups of edited copies, and texts that only share a long passage.
+    passage, texts = words(60), []
+    for copies in (12, 9, 5, 2, 1, 1):
+        body = words(60)
+        for _ in range(copies):
+            edited = body + passage + words(4)
+            for _ in range(rng.randrange(3)):
+                edited[rng.randrange(len(edited))] = "changed"
+            texts.append(" ".join(edited))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+    assert found == dict(enumerate(group))
