@@ -82,7 +82,9 @@ class DailyWarehouse:
         staged = {n: df.where(F.col("batch_id").isin(upto)) for n, df in staged.items()}
 
         # Dimensions first.
-        before = self.customers.dimension() if self.customers.dim.committed_batches() else None
+        # After a run that stopped before its fact commit, customers are ahead of the fact: then all rows are resolved anew.
+        level = bool(done) and set(self.customers.dim.committed_batches()) == done
+        before = self.customers.dimension() if level else None
         self.customers.run(sources["ecom_customer"], sources["customer_address"], todo)
         customer_dim = self.customers.dimension()
         product_dim = P.product_dimension(staged["product"], staged["inv_supplier"])
@@ -102,7 +104,8 @@ class DailyWarehouse:
 
         # Fact upsert.
         rows = self._changed_fact_rows(staged, todo, before, customer_dim, product_dim, store_dim)
-        self.fact.commit(rows.withColumn("batch_id", F.lit(todo[-1]).cast("bigint")), todo)
+        # Rows hold all batches staged so far, so those of a late batch also replace rows of greater batch ids.
+        self.fact.commit(rows.withColumn("batch_id", F.lit(upto[-1]).cast("bigint")), todo)
         self.register_views()
         return todo
 

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from starload import jobs
 from starload.plans.daily import DailyWarehouse
 from starload.plans.warehouse import Warehouse
@@ -30,3 +32,19 @@ def test_daily_cycle_equals_batch_targets(spark, small):
     _same(t["date_dim"], jobs.build_date_dimension(spark, small))
     _same(t["sales_fact"], jobs.sales_fact(spark, small))
     assert spark.sql("SELECT count(*) FROM sales_fact").first()[0] == t["sales_fact"].count()
+
+
+def test_fact_is_right_after_a_stop_and_a_late_batch(spark, small, monkeypatch):
+    sources = {s.name: read_source(spark, small, s) for s in SOURCE_TABLES}
+    daily = DailyWarehouse(Warehouse(spark, tempfile.mkdtemp(prefix="starload-daily-")))
+    daily.run(sources, range(2, 31))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(daily.fact, "commit", stop)
+        daily.run(sources, range(31, 121))
+    assert daily.run(sources, range(31, 121)) == list(range(31, 121))
+    assert daily.run(sources, [1]) == [1]
+    _same(daily.targets()["sales_fact"], jobs.sales_fact(spark, small))
