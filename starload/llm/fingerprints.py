@@ -27,7 +27,8 @@ def _paragraphs(text: Column) -> Column:
     cuts, start = [], 1
     for part, longest in PARAGRAPHS:
         rest = F.length(text) if part is None else F.lit(part)
-        pattern = rf"(?s)[^.!?\n]{{0,{longest - 1}}}+."
+        # What is left at the end, shorter than a paragraph and without a closing mark, is one too.
+        pattern = rf"(?s)[^.!?\n]{{0,{longest - 1}}}+.|[^.!?\n]+"
         cuts.append(F.regexp_extract_all(F.substring(text, F.lit(start), rest), F.lit(pattern), F.lit(0)))
         start += part or 0
     return F.concat(*cuts)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starload.llm import shingle_join
 from starload.llm.context_tree import score_texts
 from starload.llm.exact_dedup import CuckooIndex, drop_exact_copies, exact_copies
-from starload.llm.fingerprints import changed_sections, fingerprint, neighbour_report
+from starload.llm.fingerprints import _paragraphs, changed_sections, fingerprint, neighbour_report
 from starload.llm.mixing import mixed_documents, with_copies
 from starload.llm.packing import best_fill, pack_documents
 from starload.llm.personal_data import personal_data
@@ -123,6 +123,16 @@ def test_fingerprints(spark, docs, rows, empty):
     assert changed and 0 not in changed
 
 
+def test_every_character_counts_in_a_fingerprint(spark):
+    letters = "".join(chr(97 + i % 23) for i in range(700))
+    texts = ["", "x", "y", "abc", "abd", "é😀", "a.b", "a.c", "\n", *(letters[:n] for n in range(60, 70)), *(letters[:n] for n in range(505, 700, 7))]
+    texts += [letters[:62] + ".?" + letters[64:], letters[:510] + "!" + letters[511:], letters[:-1] + "z", letters[:63] + "z" + letters[64:]]
+    made = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = made.select("text", F.array_join(_paragraphs(F.col("text")), "").alias("joined"), F.split_part(fingerprint(F.col("text")), F.lit("|"), F.lit(1)).alias("root")).collect()
+    assert all(r["joined"] == r["text"] for r in found)
+    assert len({r["root"] for r in found}) == len(set(texts)) == len(texts)
+
+
 def test_personal_data_in_invented_text(spark):
     # Invented contact data and a made-up credential.
     text = "é mail a.b@c.example, 10.0.0.300 or 10.0.0.30, card 4111 1111 1111 1111, +1 (555) 010-9999. password=0a1b2c3d4e5f60718293"
