@@ -5,14 +5,19 @@ context of the 0, 1, ... up to 6 bytes before it in the same word, and a
 weighted mixture of the Krichevsky-Trofimov estimates at all these depths
 predicts it; the weights follow from how well each depth's counts would have
 coded the training data.  A text is its lower-cased words, each closed by a
-space, and one end mark, so its probability is the product of its words'
-and each different word is scored once.
+space, and one end mark.
+
+A byte with its context is a number, and each different one is scored once.
+The contexts that end in the same three bytes form a subtree that one task
+builds and asks, so no machine holds the whole tree.  Only its top, contexts
+of up to two bytes, goes to every task: the alphabet bounds it, not the corpus.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -20,28 +25,67 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import BLOCK_BYTES, text_blocks, written_once
+from .blocks import by_bucket, text_blocks, written_once
 
 DEPTH = 6
+#: Bytes of context that the contexts of a subtree share.
+SHARED = 3
 #: The end of a text; no word holds white space.
 END = b"\n"
-#: Rarely met contexts are left to shorter ones, so that a model never has more nodes than this.
-MAX_NODES = 1_000_000
+#: A larger block repeats more of its contexts, so that fewer travel; it is read a piece at a time.
+BLOCK_BYTES = 16_000_000
+PIECE_BYTES = 4_000_000
+
+_ASKED = "bucket int, block int, words binary, counts binary, grams binary, met binary"
+_COUNTED = "part int, bucket int, grams binary, met binary, tokens long, words long"
+_SUMS = "bit int, key long, zeros double, ones double, coded double"
+
+
+def _grams(texts: list[bytes]) -> np.ndarray:
+    """Every byte of the texts below the 6 bytes before it, the nearest on top; zeros stand before a text."""
+    data = np.frombuffer(b"".join(chain.from_iterable((bytes(DEPTH), t) for t in texts)), "u1")
+    sizes = np.fromiter(map(len, texts), "i8", len(texts)) + DEPTH
+    inside = np.ones(len(data), bool)
+    inside[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
+    grams = data.astype("i8")
+    same_word = np.ones(len(data), bool)
+    for back in range(1, DEPTH + 1):
+        same_word[back:] &= data[:-back] != 32
+        grams[back:] |= np.where(same_word[back:], data[:-back], 0).astype("i8") << (8 * (DEPTH + 1 - back))
+    return grams[inside]
+
+
+def _pieces(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of a few megabytes."""
+    piece = np.cumsum(np.fromiter(map(len, texts), "i8", len(texts))) // PIECE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+    return (texts[a:b] for a, b in zip(cuts, cuts[1:], strict=False) if a < b)
+
+
+def _summed(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in ascending order, and the sum of each one's numbers."""
+    if not keys:
+        return np.zeros(0, "i8"), np.zeros(0, "i8")
+    found, where = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(where, np.concatenate(n), len(found)).astype("i8")
+
+
+def _counted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    found = [np.unique(_grams(piece), return_counts=True) for piece in _pieces(texts)]
+    return _summed([keys for keys, _ in found], [n for _, n in found])
+
 
-_UNPACKED = "bucket int, block int, words binary, counts binary"
+def _dealt(keys: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
+    return list(by_bucket(keys.astype("u8") * np.uint64(0x9E3779B97F4A7C15), buckets))
 
 
-def _coded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of each word: the context (6 bytes before it, zeros before the word), the byte, the word's number."""
-    closed = [w if w == END else w + b" " for w in words]
-    sizes = np.fromiter(map(len, closed), "i8", len(closed))
-    data = np.frombuffer(b"".join(closed), "u1").astype("i8")
-    number = np.repeat(np.arange(len(closed)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    context = np.zeros(len(data), "i8")
-    for back in range(1, min(DEPTH, len(data) - 1) + 1 if len(data) else 0):
-        context[back:] |= np.where(place[back:] >= back, data[:-back], 0) << (8 * (back - 1))
-    return context, data, number
+def _packed(numbers: np.ndarray) -> bytes:
+    """Differences of whole numbers, compressed with bytes of equal weight together."""
+    return zlib.compress(np.diff(numbers, prepend=0).astype("<i8").view("u1").reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(zlib.decompress(data), "u1").reshape(8, -1).T).view("<i8").ravel())
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -53,101 +97,71 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _coded_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-
+    coded = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return np.where(zeros + ones > 0, coded, 0.0)
 
-def _shorter(level: pd.DataFrame, depth: int) -> pd.DataFrame:
-    """The nodes one byte of context up, weighing their own estimates against those of the nodes below."""
-    below = level["key"].to_numpy("i8")
-    keys, where = np.unique((below >> 8 & ((1 << (8 * depth)) - 1)) << 8 | below & 255, return_inverse=True)
-    zeros, ones, deeper = (np.bincount(where, level[c], len(keys)) for c in ("zeros", "ones", "coded"))
-    own = _coded_log(zeros, ones)
-    stop = 1 / (1 + np.exp(np.clip(deeper - own, -500, 500)))
-    return pd.DataFrame({"depth": depth, "key": keys, "zeros": zeros, "ones": ones, "stop": stop, "coded": np.logaddexp(own, deeper) - np.log(2)})
 
+class Nodes:
+    """The tree's nodes for one bit of a byte, from some depth up to a lesser one.
 
-def tree_nodes(counts: DataFrame) -> DataFrame:
-    """Nodes of the context tree with at least one byte of context, from ``context, byte, n``.
-
-    All contexts that end in one byte form a subtree, which one task builds
-    from its counts.  Returns ``depth, key`` (context, then the bits of the
-    byte so far after a leading 1), ``zeros, ones, stop`` (the weight of this
-    depth's estimate against all deeper ones together) and ``coded``.
+    A node's key is its context and the bits of the byte so far.  ``deeper``
+    is what all nodes below would have coded together, None at full depth.
+    ``sums`` holds the same of the next lesser depth: keys, zeros, ones, coded.
     """
 
-    def subtree(rows: pd.DataFrame) -> pd.DataFrame:
-        context, byte, n = (rows[c].to_numpy() for c in ("context", "byte", "n"))
-        keys = np.concatenate([context << 8 | 1 << k | byte >> (8 - k) for k in range(8)])
-        ones = np.concatenate([n * (byte >> (7 - k) & 1) for k in range(8)])
-        keys, where = np.unique(keys, return_inverse=True)
-        ones, total = np.bincount(where, ones, len(keys)), np.bincount(where, np.tile(n, 8), len(keys))
-        level = pd.DataFrame({"depth": DEPTH, "key": keys, "zeros": total - ones, "ones": ones, "stop": 1.0, "coded": _coded_log(total - ones, ones)})
-        levels = [level]
-        for depth in range(DEPTH - 1, 0, -1):
-            levels.append(_shorter(levels[-1], depth))
-        return pd.concat(levels)
-
-    last = F.col("context").bitwiseAND(F.lit(255)).alias("last")
-    return counts.groupBy(last).applyInPandas(subtree, "depth int, key long, zeros double, ones double, stop double, coded double")
-
-
-class ContextTree:
-    """The probability of a 1 at every node, mixed over all depths down to it, in sorted arrays by depth."""
-
-    def __init__(self, nodes: pd.DataFrame):
-        self.keys, self.chance = [], []
-        open_above = None
-        for depth in range(DEPTH + 1):
-            level = nodes[nodes["depth"] == depth]
-            keys = level["key"].to_numpy("i8")
-            order = np.argsort(keys)
-            ones, total = level["ones"].to_numpy()[order], (level["zeros"] + level["ones"]).to_numpy()[order]
-            own, stop = (ones + 0.5) / (total + 1), level["stop"].to_numpy()[order]
-            settled, rest = np.zeros(len(keys)), np.ones(len(keys))
-            if depth:
-                parent = (keys[order] >> 8 & ((1 << (8 * (depth - 1))) - 1)) << 8 | keys[order] & 255
-                at = np.searchsorted(self.keys[-1], parent)
-                settled, rest = open_above[0][at], open_above[1][at]
-            self.keys.append(keys[order])
-            self.chance.append((settled + rest * own).astype("f4"))
-            open_above = settled + rest * stop * own, rest * (1 - stop)
-
-    def log10(self, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte after its context; a context never met falls back to a shorter one."""
-        total = np.zeros(len(byte))
-        for k in range(8):
-            node, bit = 1 << k | byte >> (8 - k), byte >> (7 - k) & 1
-            one, missing = np.full(len(byte), 0.5), np.arange(len(byte))
-            for depth in range(DEPTH, -1, -1):
-                keys = self.keys[depth]
-                if not len(missing) or not len(keys):
-                    continue
-                wanted = (context[missing] & ((1 << (8 * depth)) - 1)) << 8 | node[missing]
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                found = keys[at] == wanted
-                one[missing[found]] = self.chance[depth][at[found]]
-                missing = missing[~found]
-            total += np.log10(np.where(bit == 1, one, 1 - one))
-        return total
-
-    def word_log10(self, words: list[bytes]) -> np.ndarray:
-        context, byte, number = _coded(words)
-        _, first, where = np.unique(context << 8 | byte, return_index=True, return_inverse=True)
-        return np.bincount(number, self.log10(context[first], byte[first])[where], len(words))
-
-
-def _fit(counts: DataFrame) -> ContextTree:
-    nodes = written_once(tree_nodes(counts))
-    size = F.floor(F.log2(F.col("zeros") + F.col("ones")) * 4)
-    left, least = MAX_NODES, None
-    for row in nodes.groupBy(size.alias("size")).count().orderBy(F.col("size").desc()).collect():
-        left -= row["count"]
-        if left < 0:
-            break
-        least = row["size"]
-    kept = nodes.where(size >= F.lit(least)) if least is not None else nodes
-    kept = kept.toArrow().to_pandas()
-    return ContextTree(pd.concat([kept, _shorter(kept[kept["depth"] == 1], 0)]))
+    def __init__(self, bit: int, depths: int, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray | None = None):
+        self.levels = []
+        for _ in range(depths):
+            coded, stop = _coded_log(zeros, ones), np.ones(len(keys))
+            if deeper is not None:
+                stop = 1 / (1 + np.exp(np.clip(deeper - coded, -500, 500)))
+                coded = np.logaddexp(coded, deeper) - np.log(2)
+            keys, above = np.unique(keys >> (8 + bit) << bit | keys & ((1 << bit) - 1), return_inverse=True)
+            self.levels.append((zeros, ones, stop, above))
+            zeros, ones, deeper = (np.bincount(above, x, len(keys)) for x in (zeros, ones, coded))
+        self.sums = keys, zeros, ones, deeper
+
+    def mixed(self, state: np.ndarray) -> np.ndarray:
+        """The state of the deepest nodes, from that of the nodes above the highest.
+
+        Its rows are the chance of a 1 settled by lesser depths, the weight
+        left to greater ones, and the chance if none follow.  A context that
+        no training text holds keeps the chance of the longest one that is held.
+        """
+        for zeros, ones, stop, above in reversed(self.levels):
+            settled, rest, chance = state[:, above]
+            own = (ones + 0.5) / (zeros + ones + 1)
+            state = np.stack([settled + rest * stop * own, rest * (1 - stop), np.where(zeros + ones > 0, settled + rest * own, chance)])
+        return state
+
+
+def _subtree(grams: np.ndarray, met: np.ndarray, bit: int) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """Nodes for one bit of the ascending grams; and for each gram its deepest node and its bit."""
+    keys, node = np.unique(grams >> (8 - bit), return_inverse=True)
+    value = grams >> (7 - bit) & 1
+    ones, total = np.bincount(node, met * value, len(keys)), np.bincount(node, met, len(keys))
+    return Nodes(bit, DEPTH - SHARED + 1, keys, total - ones, ones), node, value
+
+
+def _together(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([*map(_unpacked, rows["grams"])]), np.concatenate([*map(_unpacked, rows["met"])])
+
+
+def _top(counted: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each bit, the keys and states of the nodes right above all subtrees."""
+
+    def sums(rows: pd.DataFrame) -> pd.DataFrame:
+        grams, met = _together(rows)
+        found = [_subtree(grams, met, bit)[0].sums for bit in range(8)]
+        return pd.concat([pd.DataFrame({"bit": bit, "key": k, "zeros": z, "ones": o, "coded": c}) for bit, (k, z, o, c) in enumerate(found)])
+
+    added = counted.groupBy("part").applyInPandas(sums, _SUMS).groupBy("bit", "key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "coded")])
+    rows, top = added.toArrow().to_pandas().sort_values(["bit", "key"]), []
+    for bit in range(8):
+        keys, *numbers = (rows.loc[rows["bit"] == bit, c].to_numpy() for c in ("key", "zeros", "ones", "coded"))
+        nodes = Nodes(bit, SHARED, keys, *numbers)
+        top.append((keys, nodes.mixed(np.repeat([[0.0], [1.0], [0.5]], len(nodes.sums[0]), axis=1))))
+    return top
 
 
 def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -169,51 +183,67 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
         return [(int(bucket[p[0]]), p) for p in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(p)]
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        seen = tokens(rows)
-        learned = Counter(chain.from_iterable(t for t, held in zip(seen, rows["held_out"], strict=True) if not held))
+        seen, held = tokens(rows), rows["held_out"].tolist()
+        learned = Counter(chain.from_iterable(t for t, h in zip(seen, held, strict=True) if not h))
         words = sorted(set(chain.from_iterable(seen)))
         counts = np.fromiter(map(learned.__getitem__, words), "<i8", len(words))
         named = np.array(words, object)
+        known, n = _counted([b" ".join(t) for t, h in zip(seen, held, strict=True) if not h])
+        other, m = _counted([b" ".join(t) for t, h in zip(seen, held, strict=True) if h])
+        grams, met = _summed([known, other], [n, 0 * m])
         # END holds the separator's role nowhere else: words are joined by spaces.
-        out = [(b, int(rows["block"].iloc[0]), b" ".join(named[at]), counts[at].tobytes()) for b, at in routes(words)]
-        return pd.DataFrame(out, columns=["bucket", "block", "words", "counts"])
+        out = {b: [b" ".join(named[at]), counts[at].tobytes()] for b, at in routes(words)}
+        asked = {b: [_packed(grams[at]), _packed(met[at])] for b, at in _dealt(grams, buckets)}
+        none = _packed(grams[:0])
+        rows_out = [(b, int(rows["block"].iloc[0]), *out.get(b, (b"", b"")), *asked.get(b, (none, none))) for b in sorted({*out, *asked})]
+        return pd.DataFrame(rows_out, columns=["bucket", "block", "words", "counts", "grams", "met"])
+
+    def split(words: bytes) -> list[bytes]:
+        return words.split(b" ") if words else []
 
     def vocabulary(rows: pd.DataFrame) -> Counter:
         total: Counter = Counter()
         for words, counts in zip(rows["words"], rows["counts"], strict=True):
-            for word, n in zip(words.split(b" "), np.frombuffer(counts, "<i8").tolist(), strict=True):
+            for word, n in zip(split(words), np.frombuffer(counts, "<i8").tolist(), strict=True):
                 if n:
                     total[word] += n
         return total
 
-    def contexts(rows: pd.DataFrame) -> pd.DataFrame:
-        """Byte counts of the bucket's words; negative contexts carry its numbers of tokens and of words."""
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        """The bucket's different grams, dealt out by subtree, and its numbers of tokens and of words."""
         total = vocabulary(rows)
-        context, byte, number = _coded(list(total))
-        n = np.fromiter(total.values(), "i8", len(total))
-        keys, where = np.unique(context << 8 | byte, return_inverse=True)
-        found = pd.DataFrame({"context": keys >> 8, "byte": keys & 255, "n": np.bincount(where, n[number], len(keys)).astype("i8")})
-        sums = pd.DataFrame({"context": [-1, -2], "byte": [0, 0], "n": [int(n.sum()), len(n)]})
-        return pd.concat([found, sums])
-
-    requests = written_once(texts.groupBy("block").applyInPandas(ask, _UNPACKED))
-    counted = requests.groupBy("bucket").applyInPandas(contexts, "context long, byte long, n long")
-    counted = written_once(counted.groupBy("context", "byte").agg(F.sum("n").alias("n")))
-    sums = {r["context"]: r["n"] for r in counted.where("context < 0").collect()}
-    n_train, n_words = sums.get(-1, 0), sums.get(-2, 0)
-    tree = docs.sparkSession.sparkContext.broadcast(_fit(counted.where("context >= 0")))
-
-    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        grams, met = _summed([*map(_unpacked, rows["grams"])], [*map(_unpacked, rows["met"])])
+        bucket, none = int(rows["bucket"].iloc[0]), _packed(grams[:0])
+        found = [(part, bucket, _packed(grams[at]), _packed(met[at]), 0, 0) for part, at in _dealt(grams >> (8 * (DEPTH + 1 - SHARED)), buckets)]
+        return pd.DataFrame([*found, (0, bucket, none, none, sum(total.values()), len(total))], columns=["part", "bucket", "grams", "met", "tokens", "words"])
+
+    requests = written_once(texts.groupBy("block").applyInPandas(ask, _ASKED))
+    counted = written_once(requests.groupBy("bucket").applyInPandas(count, _COUNTED))
+    n_train, n_words = (n or 0 for n in counted.agg(F.sum("tokens"), F.sum("words")).first())
+    top = docs.sparkSession.sparkContext.broadcast(_top(counted))
+
+    def weigh(rows: pd.DataFrame) -> pd.DataFrame:
+        """Log10 probability of each gram of a subtree."""
+        grams, met = _together(rows)
+        total = np.zeros(len(grams))
+        for bit, (keys, state) in enumerate(top.value):
+            nodes, node, value = _subtree(grams, met, bit)
+            one = nodes.mixed(state[:, np.searchsorted(keys, nodes.sums[0])])[2][node]
+            total += np.log10(np.where(value == 1, one, 1 - one))
+        ends = np.cumsum([len(_unpacked(g)) for g in rows["grams"]])
+        return rows[["bucket", "grams"]].assign(scores=[x.astype("<f4").tobytes() for x in np.split(total, ends[:-1])])
+
+    def answer(rows: pd.DataFrame, weighed: pd.DataFrame) -> pd.DataFrame:
         total = vocabulary(rows)
-        asked = [words.split(b" ") for words in rows["words"]]
-        different = list(set(chain.from_iterable(asked)))
-        scored = dict(zip(different, tree.value.word_log10(different).tolist(), strict=True))
+        grams = np.concatenate([np.zeros(0, "i8"), *map(_unpacked, weighed["grams"])])
+        order = np.argsort(grams)
+        grams, scores = grams[order], np.frombuffer(b"".join(weighed["scores"]), "<f4")[order]
         return pd.DataFrame(
             {
                 "bucket": rows["bucket"],
                 "block": rows["block"],
-                "counts": [np.fromiter((total.get(w, 0) for w in words), "<i8", len(words)).tobytes() for words in asked],
-                "scores": [np.fromiter(map(scored.__getitem__, words), "<f8", len(words)).tobytes() for words in asked],
+                "counts": [np.fromiter((total.get(w, 0) for w in split(words)), "<i8").tobytes() for words in rows["words"]],
+                "scores": [scores[np.searchsorted(grams, _unpacked(asked))].tobytes() for asked in rows["grams"]],
             }
         )
 
@@ -224,20 +254,30 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
         seen = tokens(rows)
         words = sorted(set(chain.from_iterable(seen)))
         told = {b: (c, s) for b, c, s in zip(replies["bucket"], replies["counts"], replies["scores"], strict=True)}
-        counts, scores = np.zeros(len(words), "i8"), np.zeros(len(words))
+        counts = np.zeros(len(words), "i8")
         for bucket, at in routes(words):
-            counts[at], scores[at] = np.frombuffer(told[bucket][0], "<i8"), np.frombuffer(told[bucket][1], "<f8")
+            counts[at] = np.frombuffer(told[bucket][0], "<i8")
         number = dict(zip(words, range(len(words)), strict=True))
         sizes = np.fromiter(map(len, seen), "i8", len(seen))
         at = np.fromiter(map(number.__getitem__, chain.from_iterable(seen)), "i8", int(sizes.sum()))
         base = np.log10((counts + 1) / (n_train + n_words + 1))
         begins = np.cumsum(sizes) - sizes
-        total = np.add.reduceat(scores[at], begins)
-        coded = np.array([sum(map(len, t)) + len(t) - 1 for t in seen])
+        running = [b" ".join(t) for t in seen]
+        grams, _ = _counted(running)
+        scores = np.zeros(len(grams))
+        for bucket, asked in _dealt(grams, buckets):
+            scores[asked] = np.frombuffer(told[bucket][1], "<f4")
+        place, total = pd.Index(grams), []
+        for piece in _pieces(running):
+            ends = np.cumsum([*map(len, piece)])
+            total.append(np.add.reduceat(scores[place.get_indexer(_grams(piece))], np.concatenate([[0], ends[:-1]])))
+        total = np.concatenate(total)
+        coded = np.array([*map(len, running)])
         found = [rows["doc_id"], rows["held_out"], sizes, np.add.reduceat((counts[at] > 0).astype("i8"), begins), np.add.reduceat(base[at], begins), total, -total / np.log10(2) / coded]
         return pd.DataFrame(dict(zip(columns, found, strict=True)))
 
-    replies = requests.groupBy("bucket").applyInPandas(answer, "bucket int, block int, counts binary, scores binary")
+    weighed = counted.groupBy("part").applyInPandas(weigh, "bucket int, grams binary, scores binary")
+    replies = requests.groupBy("bucket").cogroup(weighed.groupBy("bucket")).applyInPandas(answer, "bucket int, block int, counts binary, scores binary")
     schema = "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     scored = texts.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(score, schema)
     return scored.withColumn("train_tokens", F.lit(n_train).cast("long")).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -185,6 +185,15 @@ def test_text_probabilities(docs, rows, empty):
     assert score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_rare_contexts_count_however_many_there_are(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(30_000)]
+    texts = [" ".join(rng.sample(words, len(words))) for _ in range(9)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["bits_per_byte"] for r in score_texts(made, F.col("doc_id") == 8, block_bytes=1_000_000).collect()}
+    assert found[8] < 3
+
+
 def test_toxicity_is_learned(spark, docs, empty):
     # Invented words; "grobnik" stands for an insult.
     rng, words = random.Random(3), [f"w{i}" for i in range(60)]
