@@ -1,7 +1,7 @@
 """Scoring texts with a context-tree weighting model of their bytes, trained on part of the corpus.
 
 Every byte is eight yes-or-no decisions.  Each decision is counted in the
-context of the 0, 1, ... up to 6 bytes before it in the same word, and a
+context of the 0, 1, ... up to 6 bytes before it, across words, and a
 weighted mixture of the Krichevsky-Trofimov estimates at all these depths
 predicts it; the weights follow from how well each depth's counts would have
 coded the training data.  A text is its lower-cased words, each closed by a
@@ -33,7 +33,7 @@ SHARED = 3
 #: The end of a text; no word holds white space.
 END = b"\n"
 #: A larger block repeats more of its contexts, so that fewer travel; it is read a piece at a time.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 24_000_000
 PIECE_BYTES = 4_000_000
 
 _ASKED = "bucket int, block int, words binary, counts binary, grams binary, met binary"
@@ -48,10 +48,8 @@ def _grams(texts: list[bytes]) -> np.ndarray:
     inside = np.ones(len(data), bool)
     inside[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
     grams = data.astype("i8")
-    same_word = np.ones(len(data), bool)
     for back in range(1, DEPTH + 1):
-        same_word[back:] &= data[:-back] != 32
-        grams[back:] |= np.where(same_word[back:], data[:-back], 0).astype("i8") << (8 * (DEPTH + 1 - back))
+        grams[back:] |= data[:-back].astype("i8") << (8 * (DEPTH + 1 - back))
     return grams[inside]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -194,6 +195,50 @@ def test_rare_contexts_count_however_many_there_are(spark):
     assert found[8] < 3
 
 
+def plain_log10(train: list[bytes], text: bytes) -> float:
+    """The text's probability under a context tree of running text, node by node."""
+    counts = defaultdict(lambda: [0, 0])
+
+    def decisions(data):
+        for i, byte in enumerate(data):
+            before = (bytes(6) + data[:i])[-6:]
+            for k in range(8):
+                yield before, (k, byte >> (8 - k)), byte >> (7 - k) & 1
+
+    for data in train:
+        for before, node, bit in decisions(data):
+            for depth in range(7):
+                counts[before[6 - depth :], node][bit] += 1
+    below = defaultdict(float)
+    stop = {}
+    for (context, node), (a, b) in sorted(counts.items(), key=lambda x: -len(x[0][0])):
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        deeper = below[context, node]
+        stop[context, node] = 1.0 if len(context) == 6 else 1 / (1 + math.exp(min(500, deeper - own)))
+        below[context[1:], node] += own if len(context) == 6 else np.logaddexp(own, deeper) - math.log(2)
+    total = 0.0
+    for before, node, bit in decisions(text):
+        settled, rest, chance = 0.0, 1.0, 0.5
+        for depth in range(7):
+            at = before[6 - depth :], node
+            if at not in stop:
+                break
+            own = (counts[at][1] + 0.5) / (sum(counts[at]) + 1)
+            chance = settled + rest * own
+            settled, rest = settled + rest * stop[at] * own, rest * (1 - stop[at])
+        total += math.log10(chance if bit else 1 - chance)
+    return total
+
+
+def test_text_probabilities_follow_the_running_text(spark):
+    texts = ["the red fox ran far", "the red fox sat", "a red fox ran far off", "", "the red fox ran far", "far ran fox red the", "zyx é"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in score_texts(made, F.col("doc_id") >= 4, block_bytes=300).collect()}
+    coded = [b" ".join([*t.encode().split(), b"\n"]) for t in texts]
+    assert found == pytest.approx({i: plain_log10(coded[:4], t) for i, t in enumerate(coded)}, rel=1e-4)
+    assert found[4] > found[5] + 1
+
+
 def test_toxicity_is_learned(spark, docs, empty):
     # Invented words; "grobnik" stands for an insult.
     rng, words = random.Random(3), [f"w{i}" for i in range(60)]
