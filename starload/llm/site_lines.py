@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 #: A line on more than this share of a host's pages is boilerplate.
 MAX_RATIO = 0.3
 #: A line must also recur on this many pages: on a host with one page every line would have ratio 1.
-MIN_PAGES = 3
+MIN_PAGES = 2
 
 HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
 BREAKS = r"(?i)</?(?:p|div|li|ul|ol|nav|h[1-6]|br|hr|tr|table|article|section|header|footer|aside|main|title|head|body|blockquote|pre)\b[^>]*>"

@@ -107,8 +107,9 @@ def test_sources_come_near_their_targets(spark, docs, empty):
 def test_site_lines_go_only_where_the_site_repeats_them(spark):
     pages = [(i, f"http://a.example/{i}", f"<nav>Home</nav><p>Text {i}</p><script>x</script>") for i in range(5)]
     pages += [(9, "http://b.example/", "<p>Home</p>"), (10, None, None)]
+    pages += [(i, f"http://two.example/{i}", f"<nav>Menu</nav><p>Page {i}</p>") for i in (20, 21)]
     found = {r["page_id"]: r["text"] for r in drop_site_lines(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert found == {**{i: f"Text {i}" for i in range(5)}, 9: "Home", 10: ""}
+    assert found == {**{i: f"Text {i}" for i in range(5)}, 9: "Home", 10: "", 20: "Page 20", 21: "Page 21"}
 
 
 def test_fingerprints(spark, docs, rows, empty):
