@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from .context_tree import score_texts
 from .exact_dedup import exact_copies
+from .filter_audit import audit_filters
 from .fingerprints import neighbour_report
 from .mixing import with_copies
 from .packing import pack_documents
 from .personal_data import personal_data
+from .periodic_runs import collapse_runs
 from .repeated_passages import drop_repeated_passages
 from .shingle_join import near_duplicates
+from .simhash import similar_fingerprints
 from .site_lines import drop_site_lines
 from .toxicity import THRESHOLD, labelled_texts, score_toxicity
 
@@ -85,3 +88,28 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     scored = score_toxicity(docs, labelled_texts(docs, labels).where(~held_out))
     predicted = (F.col("_score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), F.col("_score").alias("score"), predicted)
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """How often documents repeat words periodically, the strongest such run, and digests of all runs and of what is left."""
+    found = collapse_runs(docs)
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    strongest = F.col("strongest")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[strongest[name].alias(name) for name in ("start", "length", "period")],
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_hashes(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash fingerprints of all documents and the groups that few different bits link."""
+    return similar_fingerprints(_documents(spark, tables))
+
+
+def filter_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove from each source of the documents, in every order."""
+    return audit_filters(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
