@@ -17,6 +17,9 @@ from .operators import synth
 from .operators.latest import current_image
 from .plans import arrivals, customer, customer_history, inventory, product, quality, sales, store, warehouse, web
 from .plans import date_dimension as calendar_plan
+from .plans.daily import DailyWarehouse, merge_versions, product_table
+from .plans.fact_history import loyalty_owners, sales_restatements
+from .plans.fact_table import SalesFactTable
 from .session import new_work_dir, read_source
 from .sources.stage import extract_batches, read_batches
 from .streaming import ecom as ecom_stream
@@ -434,6 +437,7 @@ def mutate_sample(spark: SparkSession, root: str, n: int = 1000, seed: int = 3)
 
 RESUME_STOP_AFTER = 60
 REPLAYED_BATCH = 30
+LATE_BATCH = 30
 
 
 def _batch_range(*frames: DataFrame) -> list[int]:
@@ -549,17 +553,63 @@ def stream_inventory_on_hand(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _all_rows(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {s.name: read_source(spark, root, s) for s in SOURCE_TABLES}
+
+
 def daily_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily cycle over every batch as one catch-up call, then replay the last batch.
 
     Each call applies the pending batch ids in order; the replay finds its
     batch committed and changes nothing.
     """
-    from .plans.daily import DailyWarehouse
-
-    sources = {s.name: read_source(spark, root, s) for s in SOURCE_TABLES}
+    sources = _all_rows(spark, root)
     batches = _batch_range(*sources.values())
     daily = DailyWarehouse(_new_warehouse(spark))
     daily.run(sources, batches)
-    daily.run(sources, [batches[-1]])
+    daily.run(sources, batches[-1:])
     return daily.summary()
+
+
+def daily_warehouse_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Load the first batch, then all that wait in one call; return every target's size after each batch."""
+    sources = _all_rows(spark, root)
+    batches = _batch_range(*sources.values())
+    daily = DailyWarehouse(_new_warehouse(spark))
+    daily.run(sources, batches[:1])
+    daily.run(sources, batches)
+    return daily.rows_by_batch()
+
+
+def backfill_late_batch(spark: SparkSession, root: str, late: int = LATE_BATCH) -> DataFrame:
+    """Load every batch but one, then that one; return the stored fact, which is as if it had come in time."""
+    sources = _all_rows(spark, root)
+    batches = _batch_range(*sources.values())
+    daily = DailyWarehouse(_new_warehouse(spark))
+    daily.run(sources, [b for b in batches if b != late])
+    daily.run(sources, [b for b in batches if b == late])
+    return daily.fact.snapshot()
+
+
+def load_sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact by date with every batch readable, check its totals against the sources, and return it."""
+    sources = _all_rows(spark, root)
+    batches = _batch_range(*sources.values())
+    fact = SalesFactTable(_new_warehouse(spark))
+    if batches:
+        fact.upsert(sources, loyalty_owners(_versions(spark, root)), batches)
+        fact.check_totals(sources)
+    return fact.snapshot()
+
+
+def load_product_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Store the product dimension with a snapshot per batch, and return the last."""
+    products, suppliers = read_source(spark, root, PRODUCT), read_source(spark, root, INV_SUPPLIER)
+    table = product_table(_new_warehouse(spark))
+    merge_versions(table, product.product_dimension_versions(products, suppliers), _batch_range(products, suppliers), "product_surrogate_key")
+    return table.snapshot()
+
+
+def sales_restatements_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """How each batch changed the monthly sales per channel reported before it."""
+    return sales_restatements(*[read_source(spark, root, s) for s in (ORDER1, ORDER_LINE_ITEM, STORE_SALES)])

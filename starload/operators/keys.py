@@ -88,6 +88,14 @@ def dense_sequence(
     )
 
 
+def kept_sequence(first: DataFrame, key: str, assigned: DataFrame, out: str) -> DataFrame:
+    """Numbers for the keys of ``first`` (key, first_batch_id): those ``assigned`` stay, new keys get the next free ones."""
+    numbers = assigned.select(key, out).distinct()
+    top = int(numbers.agg(F.max(out)).first()[0] or 0)
+    new = dense_sequence(first.join(numbers, key, "left_anti"), "first_batch_id", key, start=top + 1, out=out)
+    return first.join(numbers, key).select(key, "first_batch_id", out).unionByName(new.select(key, "first_batch_id", out))
+
+
 def surrogate_keys(customers: DataFrame, key: str = "customer_id", start: int = 1) -> DataFrame:
     """(key, first_batch_id, surrogate_key) numbered by first batch, then key."""
     return dense_sequence(first_batch(customers, key), "first_batch_id", key, start=start)

@@ -1,43 +1,64 @@
 """The warehouse's daily cycle: stage every source, merge the dimensions, upsert the fact.
 
-``DailyWarehouse.run(batch_ids)`` is the daily entry point.  For the batch
-ids not yet committed it
+``DailyWarehouse.run(sources, batch_ids)`` is the daily entry point.  For the
+batch ids not yet committed it
 
-1. stages the batch of all nine source tables (one Parquet directory per
+1. stages the batches of all nine source tables (one Parquet directory per
    table and batch);
-2. merges the customer dimension incrementally (``CustomerLoad``) and
-   refolds the product and store dimensions from their staged batches
-   (small reference tables that do not grow with the data);
-3. extends the date dimension to the batch's sale dates;
-4. upserts the sales fact: only the rows the batch can have changed are
-   recomputed and committed as new versions keyed by (channel, source_id);
-5. publishes every target with the batch ids it covers and registers the
-   five targets as SQL views.
-
-Dimensions are merged before the fact, so the fact always resolves keys
-against dimensions that already hold the batch.  Calling it again with a
-committed batch id changes nothing.  Several pending batch ids are applied
-in one pass, which is how a backlog is caught up.
+2. merges them into the customer, product, store and date dimensions;
+3. upserts the fact rows that they can have changed;
+4. registers the five targets as SQL views.
+
+Each target is a table whose commits appear as a whole and list their batch
+ids.  A call with several ids, such as a backlog, makes one commit per target, and each
+target still reads as it stood after every one of them.  A batch that arrives
+after later ones is worked in at its place: what depends on it is stated anew
+from that batch on, while surrogate keys given out before stay.  After a stop, a new
+call goes on with the targets that are not yet committed.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources import fs
+from ..operators.keys import kept_sequence
+from ..operators.periods import OPEN
+from ..sources.snapshots import VersionedTable
 from ..sources.stage import extract_batches, read_batches
-from ..specs import SALES_FACT_SCHEMA, SOURCE_TABLES
-from . import date_dimension as D
-from . import product as P
-from . import sales as S
-from . import store as T
+from ..specs import DATE_DIM_SCHEMA, PRODUCT_DIM_SCHEMA, SOURCE_TABLES, STORE_DIM_SCHEMA
+from .date_dimension import date_versions
+from .fact_history import loyalty_owners
+from .fact_table import KEY, SalesFactTable, versions_from
+from .product import product_dimension_versions
+from .store import store_dimension_versions
 from .warehouse import CustomerLoad, Warehouse
 
-TARGETS = ("customer_dim", "product_dim", "store_dim", "date_dim", "sales_fact")
+STAGED_BY_CUSTOMERS = ("ecom_customer", "customer_address")
+
+
+def product_table(warehouse: Warehouse) -> VersionedTable:
+    return warehouse.table("product_dim", PRODUCT_DIM_SCHEMA, ["product_id"], whole_history=True)
+
+
+def merge_versions(table: VersionedTable, versions: DataFrame, batches: Iterable[int], surrogate: str | None = None) -> list[int]:
+    """Commit the ids of ``batches`` that ``table`` lacks, with the versions they bring; return them.
+
+    ``versions`` covers all batches so far.  With ``surrogate``, keys are numbered: those stored keep their numbers.
+    """
+    done = table.committed_batches()
+    todo = sorted(set(batches) - set(done))
+    if not todo:
+        return []
+    if surrogate is not None:
+        key = table.keys[0]
+        numbers = kept_sequence(versions.select(key, "first_batch_id").distinct(), key, table.history(), surrogate)
+        versions = versions.drop("first_batch_id").join(numbers.select(key, surrogate), key)
+    table.commit(versions_from(versions, todo[0], late=any(b > todo[0] for b in done)), todo)
+    return todo
 
 
 class DailyWarehouse:
@@ -45,142 +66,73 @@ class DailyWarehouse:
         self.wh = warehouse
         self.spark: SparkSession = warehouse.spark
         self.customers = CustomerLoad(warehouse)
-        self.fact = warehouse.table("sales_fact", SALES_FACT_SCHEMA, ["channel", "source_id"])
-
-    # --- published small targets --------------------------------------------------------------
-
-    def _publish(self, name: str, df: DataFrame, batches: list[int]) -> None:
-        folder = self.wh.path("published", name, f"upto-{batches[-1]:08d}")
-        df.write.mode("overwrite").parquet(folder)
-        record = {"batches": batches, "path": folder}
-        fs.write_text_atomically(self.spark, self.wh.path("published", name, "_current.json"), json.dumps(record))
-
-    def _published(self, name: str) -> DataFrame | None:
-        path = self.wh.path("published", name, "_current.json")
-        if not fs.exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(json.loads(fs.read_text(self.spark, path))["path"])
+        self.products = product_table(warehouse)
+        self.stores = warehouse.table("store_dim", STORE_DIM_SCHEMA, ["store_id"], whole_history=True)
+        self.dates = warehouse.table("date_dim", DATE_DIM_SCHEMA, ["date_key"], whole_history=True)
+        self.fact = SalesFactTable(warehouse)
 
     def committed(self) -> list[int]:
-        return self.fact.committed_batches()
+        return self.fact.table.committed_batches()
 
-    # --- the cycle ----------------------------------------------------------------------------
+    def _owners(self) -> DataFrame:
+        return loyalty_owners(self.customers.dim.history())
 
     def run(self, sources: dict[str, DataFrame], batch_ids: Iterable[int]) -> list[int]:
-        todo = sorted(set(int(b) for b in batch_ids) - set(self.committed()))
-        if not todo:
-            self.register_views()
-            return []
-        stage = self.wh.stage
-        for spec in SOURCE_TABLES:
-            if spec.name in ("ecom_customer", "customer_address"):
-                continue  # staged by the customer load itself
-            extract_batches(self.spark, sources[spec.name], spec, stage, todo)
-        staged = {spec.name: read_batches(self.spark, spec, stage) for spec in SOURCE_TABLES if spec.name not in ("ecom_customer", "customer_address")}
+        """Load the batch ids not yet committed and return them."""
         done = set(self.committed())
-        upto = sorted(done | set(todo))
-        staged = {n: df.where(F.col("batch_id").isin(upto)) for n, df in staged.items()}
-
-        # Dimensions first.
-        # After a run that stopped before its fact commit, customers are ahead of the fact: then all rows are resolved anew.
-        level = bool(done) and set(self.customers.dim.committed_batches()) == done
-        before = self.customers.dimension() if level else None
-        self.customers.run(sources["ecom_customer"], sources["customer_address"], todo)
-        customer_dim = self.customers.dimension()
-        product_dim = P.product_dimension(staged["product"], staged["inv_supplier"])
-        store_dim = T.store_dimension(staged["store"], staged["store_location"])
-        self._publish("product_dim", product_dim, upto)
-        self._publish("store_dim", store_dim, upto)
-        product_dim, store_dim = self._published("product_dim"), self._published("store_dim")
-
-        # Calendar: extend the previous range with this run's sale dates.
-        new_dates = D.sale_dates(
-            staged["order1"].where(F.col("batch_id").isin(todo)), staged["store_sales"].where(F.col("batch_id").isin(todo))
-        )
-        prev = self._published("date_dim")
-        if prev is not None:
-            new_dates = new_dates.unionByName(prev.select(F.col("calendar_date").alias("d")))
-        self._publish("date_dim", D.date_dimension(new_dates), upto)
-
-        # Fact upsert.
-        rows = self._changed_fact_rows(staged, todo, before, customer_dim, product_dim, store_dim)
-        # Rows hold all batches staged so far, so those of a late batch also replace rows of greater batch ids.
-        self.fact.commit(rows.withColumn("batch_id", F.lit(upto[-1]).cast("bigint")), todo)
+        todo = sorted(set(int(b) for b in batch_ids) - done)
+        if todo:
+            before = self._owners() if done else None
+            self.customers.run(sources["ecom_customer"], sources["customer_address"], todo)
+            for spec in SOURCE_TABLES:
+                if spec.name not in STAGED_BY_CUSTOMERS:
+                    extract_batches(self.spark, sources[spec.name], spec, self.wh.stage, todo)
+            upto = sorted(done | set(todo))
+            staged = {spec.name: read_batches(self.spark, spec, self.wh.stage, upto) for spec in SOURCE_TABLES}
+
+            merge_versions(self.products, product_dimension_versions(staged["product"], staged["inv_supplier"]), upto, "product_surrogate_key")
+            merge_versions(self.stores, store_dimension_versions(staged["store"], staged["store_location"]), upto, "store_surrogate_key")
+            days = date_versions(staged["order1"], staged["store_sales"])
+            merge_versions(self.dates, days.withColumnRenamed("batch_id", "since").withColumn("until", F.lit(OPEN)), upto)
+            self.fact.upsert(staged, self._owners(), todo, before)
         self.register_views()
         return todo
 
-    def _changed_fact_rows(self, staged, todo, before, customer_dim, product_dim, store_dim) -> DataFrame:
-        """Fact rows the batches can have changed, recomputed from the current images."""
-        in_run = F.col("batch_id").isin(todo)
-        orders, lines, sales = staged["order1"], staged["order_line_item"], staged["store_sales"]
-        cur_orders = S.current_orders(orders, S.ORDER_COLUMNS)
-        new_customers = customer_dim.select("customer_key")
-        if before is not None:
-            new_customers = new_customers.join(before.select("customer_key"), "customer_key", "left_anti")
-        new_products = staged["product"].where(in_run).select("product_id").distinct()
-        new_stores = staged["store"].where(in_run).select("store_id").distinct()
-
-        touched_orders = (
-            orders.where(in_run).select("order_id")
-            .unionByName(cur_orders.join(new_customers.withColumnRenamed("customer_key", "customer_id"), "customer_id", "left_semi").select("order_id"))
-            .distinct()
-        )
-        line_ids = (
-            lines.where(in_run).select("order_line_item_id")
-            .unionByName(lines.join(touched_orders, "order_id", "left_semi").select("order_line_item_id"))
-            .unionByName(
-                lines.join(new_products.withColumnRenamed("product_id", "order_line_item_product_id"), "order_line_item_product_id", "left_semi")
-                .select("order_line_item_id")
-            )
-            .distinct()
-        )
-        changed_numbers = customer_dim.select("loyalty_number")
-        if before is not None:
-            changed_numbers = customer_dim.select("customer_key", "loyalty_number").join(
-                before.select("customer_key", F.col("loyalty_number").alias("_old")), "customer_key", "left"
-            ).where(~F.col("loyalty_number").eqNullSafe(F.col("_old"))).select(
-                F.explode(F.array("loyalty_number", "_old")).alias("loyalty_number")
-            )
-        changed_numbers = changed_numbers.where(F.col("loyalty_number").isNotNull()).distinct()
-        sale_ids = (
-            sales.where(in_run).select("store_sales_id")
-            .unionByName(
-                sales.join(changed_numbers.withColumnRenamed("loyalty_number", "store_sales_loyalty_number"), "store_sales_loyalty_number", "left_semi")
-                .select("store_sales_id")
-            )
-            .unionByName(
-                sales.join(new_products.withColumnRenamed("product_id", "store_sales_product_id"), "store_sales_product_id", "left_semi")
-                .select("store_sales_id")
-            )
-            .unionByName(
-                sales.join(new_stores.withColumnRenamed("store_id", "store_sales_store_id"), "store_sales_store_id", "left_semi")
-                .select("store_sales_id")
-            )
-            .distinct()
-        )
-        online = S.online_fact(orders, lines.join(line_ids, "order_line_item_id", "left_semi"), customer_dim, product_dim)
-        store = S.store_fact(sales.join(sale_ids, "store_sales_id", "left_semi"), customer_dim, product_dim, store_dim)
-        return online.unionByName(store)
-
     # --- reading ------------------------------------------------------------------------------
 
-    def targets(self) -> dict[str, DataFrame]:
+    def targets(self, as_of: int | None = None) -> dict[str, DataFrame]:
+        """The five targets, after the last batch or as they stood after batch ``as_of``."""
         return {
-            "customer_dim": self.customers.dimension(),
-            "product_dim": self._published("product_dim"),
-            "store_dim": self._published("store_dim"),
-            "date_dim": self._published("date_dim"),
-            "sales_fact": self.fact.snapshot(),
+            "customer_dim": self.customers.dimension(as_of),
+            "product_dim": self.products.snapshot(as_of),
+            "store_dim": self.stores.snapshot(as_of),
+            "date_dim": self.dates.snapshot(as_of),
+            "sales_fact": self.fact.snapshot(as_of),
         }
 
     def register_views(self) -> None:
         for name, df in self.targets().items():
-            if df is not None:
-                df.createOrReplaceTempView(name)
+            df.createOrReplaceTempView(name)
 
     def summary(self) -> DataFrame:
-        last = max(self.committed(), default=None)
-        rows = []
-        for name, df in self.targets().items():
-            rows.append((name, df.count() if df is not None else 0, last))
-        return self.spark.createDataFrame(rows, "target string, rows bigint, last_batch_id bigint")
+        """``target, rows, last_batch_id`` of each target."""
+        last = F.lit(max(self.committed(), default=None)).cast("bigint").alias("last_batch_id")
+        counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("target"), "rows", last) for name, df in self.targets().items()]
+        return reduce(DataFrame.unionByName, counts)
+
+    def rows_by_batch(self) -> DataFrame:
+        """``target, batch_id, rows``: the size of each target after every batch.
+
+        No target ever loses a key, so a snapshot holds the keys whose first version is not after it.
+        """
+        tables = {"customer_dim": self.customers.dim, "product_dim": self.products, "store_dim": self.stores, "date_dim": self.dates}
+        held = {name: (table.history(), table.keys) for name, table in tables.items()}
+        held["sales_fact"] = self.fact.table.history().where("NOT removed"), KEY
+        batches = self.spark.createDataFrame([(b,) for b in self.committed()], "batch_id bigint").withColumn("new", F.lit(0))
+        counts = []
+        for name, (rows, keys) in held.items():
+            new = rows.groupBy(*keys).agg(F.min("batch_id").alias("batch_id")).groupBy("batch_id").agg(F.count("*").alias("new"))
+            counts.append(batches.unionByName(new).withColumn("target", F.lit(name)))
+        upto = Window.partitionBy("target").orderBy("batch_id")
+        sizes = reduce(DataFrame.unionByName, counts).groupBy("target", "batch_id").agg(F.sum("new").alias("new"))
+        return sizes.select("target", "batch_id", F.sum("new").over(upto).alias("rows"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.fold import fold_patches, latest_state
 from ..operators.keys import dense_sequence
-from ..specs import INV_SUPPLIER, PRODUCT
+from ..operators.periods import joined_during, periods
+from ..specs import INV_SUPPLIER, PRODUCT, PRODUCT_DIM_SCHEMA
 
 PRODUCT_ATTRIBUTES = [c for c in PRODUCT.columns if c not in ("product_id", "batch_id")]
 SUPPLIER_ATTRIBUTES = [c for c in INV_SUPPLIER.columns if c not in ("supplier_id", "batch_id")]
@@ -28,21 +29,26 @@ def product_dimension(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     sup = supplier_state(suppliers).select(
         F.col("supplier_id").alias("product_preferred_supplier_id"), "supplier_name", "supplier_is_active"
     )
-    return keyed.join(sup, "product_preferred_supplier_id", "left").select(
-        "product_surrogate_key",
-        "product_id",
-        "product_name",
-        "product_category",
-        "product_brand",
-        "product_unit_cost",
-        "product_discontinued",
-        "product_no_longer_offered",
-        "product_preferred_supplier_id",
-        "supplier_name",
-        "supplier_is_active",
+    return keyed.join(sup, "product_preferred_supplier_id", "left").select("product_surrogate_key", *_dimension_columns())
+
+
+def _dimension_columns() -> list[Column]:
+    """The dimension's columns from a folded product joined with its supplier."""
+    return [
+        *[F.col(c) for c in PRODUCT_DIM_SCHEMA.names if c not in ("product_surrogate_key", "start_date", "last_update_date")],
         F.to_date("first_inserted_at").alias("start_date"),
-        F.to_date("last_updated_at").alias("last_update_date"),
-    )
+        F.to_date("product_updated_at").alias("last_update_date"),
+    ]
+
+
+def product_dimension_versions(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The dimension's rows, without surrogate keys, and the batches ``since <= batch < until`` in which they held."""
+    folded = fold_patches(suppliers, "supplier_id", "supplier_updated_at", SUPPLIER_ATTRIBUTES)
+    supplier = ["supplier_name", "supplier_is_active"]
+    rows = periods(product_versions(products), "product_id")
+    rows = joined_during(rows, F.col("product_preferred_supplier_id"), folded, "supplier_id", "supplier", supplier)
+    rows = rows.select("*", *[F.col("supplier")[c].alias(c) for c in supplier])
+    return rows.select("since", "until", "first_batch_id", *_dimension_columns())
 
 
 def product_category_history(products: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ SELECT product_id, min(batch_id) AS first_batch_id,
        arg_max(product_discontinued, batch_id) FILTER (WHERE product_discontinued IS NOT NULL) AS product_discontinued,
        arg_max(product_no_longer_offered, batch_id) FILTER (WHERE product_no_longer_offered IS NOT NULL) AS product_no_longer_offered,
        arg_min(product_inserted_at, batch_id) FILTER (WHERE product_inserted_at IS NOT NULL) AS first_inserted_at,
-       arg_max(product_updated_at, batch_id) AS last_updated_at
+       arg_max(product_updated_at, batch_id) FILTER (WHERE product_updated_at IS NOT NULL) AS last_updated_at
 FROM (
     SELECT * FROM product WHERE product_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY batch_id, product_id ORDER BY product_updated_at DESC NULLS LAST, product_name DESC NULLS LAST, product_description DESC NULLS LAST, product_category DESC NULLS LAST, product_brand DESC NULLS LAST, product_preferred_supplier_id DESC NULLS LAST, product_unit_cost DESC NULLS LAST, product_dimension_length DESC NULLS LAST, product_dimension_width DESC NULLS LAST, product_dimension_height DESC NULLS LAST, product_introduced_date DESC NULLS LAST, product_discontinued DESC NULLS LAST, product_no_longer_offered DESC NULLS LAST, product_inserted_at DESC NULLS LAST) = 1

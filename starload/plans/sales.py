@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_key, date_of_key, month_of_key
@@ -72,13 +72,9 @@ def _resolve(df: DataFrame, col: str, keys: DataFrame, key_col: str, out: str) -
     )
 
 
-def online_fact(orders: DataFrame, lines: DataFrame, dimension: DataFrame, products: DataFrame) -> DataFrame:
-    o = current_orders(orders, ORDER_COLUMNS).select("order_id", *ORDER_COLUMNS)
-    o = _resolve(o, "customer_id", dimension, "customer_key", "customer_key")
-    li = current_lines(lines, LINE_COLUMNS)
-    j = li.join(o, "order_id", "left")
-    j = _resolve(j, "order_line_item_product_id", products, "product_id", "product_key")
-    return j.select(
+def online_columns() -> list[Column]:
+    """The fact's columns from an order line joined with its order and the keys it names."""
+    return [
         F.lit("online").alias("channel"),
         F.col("order_line_item_id").alias("source_id"),
         F.col("order_id"),
@@ -91,7 +87,34 @@ def online_fact(orders: DataFrame, lines: DataFrame, dimension: DataFrame, produ
         line_amount(F.col("order_line_item_quantity"), F.col("order_line_item_unit_price")).alias("amount"),
         F.lit("SALE").alias("transaction_type"),
         F.coalesce(F.col("order_cancelled"), F.lit(False)).alias("is_cancelled"),
-    )
+    ]
+
+
+def store_columns() -> list[Column]:
+    """The fact's columns from a store sale joined with the keys it names."""
+    return [
+        F.lit("store").alias("channel"),
+        F.col("store_sales_id").alias("source_id"),
+        F.lit(None).cast("bigint").alias("order_id"),
+        date_key(F.col("store_sales_transaction_date")).alias("date_key"),
+        F.col("customer_key"),
+        F.col("product_key"),
+        F.col("store_key"),
+        F.col("store_sales_quantity").alias("quantity"),
+        cents(F.col("store_sales_unit_price")).alias("unit_price"),
+        line_amount(F.col("store_sales_quantity"), F.col("store_sales_unit_price")).alias("amount"),
+        F.upper(F.trim("store_sales_transaction_type")).alias("transaction_type"),
+        F.lit(False).alias("is_cancelled"),
+    ]
+
+
+def online_fact(orders: DataFrame, lines: DataFrame, dimension: DataFrame, products: DataFrame) -> DataFrame:
+    o = current_orders(orders, ORDER_COLUMNS).select("order_id", *ORDER_COLUMNS)
+    o = _resolve(o, "customer_id", dimension, "customer_key", "customer_key")
+    li = current_lines(lines, LINE_COLUMNS)
+    j = li.join(o, "order_id", "left")
+    j = _resolve(j, "order_line_item_product_id", products, "product_id", "product_key")
+    return j.select(*online_columns())
 
 
 def store_fact(store_sales: DataFrame, dimension: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -110,20 +133,7 @@ def store_fact(store_sales: DataFrame, dimension: DataFrame, products: DataFrame
     s = with_number.unionByName(without)
     s = _resolve(s, "store_sales_product_id", products, "product_id", "product_key")
     s = _resolve(s, "store_sales_store_id", stores, "store_id", "store_key")
-    return s.select(
-        F.lit("store").alias("channel"),
-        F.col("store_sales_id").alias("source_id"),
-        F.lit(None).cast("bigint").alias("order_id"),
-        date_key(F.col("store_sales_transaction_date")).alias("date_key"),
-        "customer_key",
-        "product_key",
-        "store_key",
-        F.col("store_sales_quantity").alias("quantity"),
-        cents(F.col("store_sales_unit_price")).alias("unit_price"),
-        line_amount(F.col("store_sales_quantity"), F.col("store_sales_unit_price")).alias("amount"),
-        F.upper(F.trim("store_sales_transaction_type")).alias("transaction_type"),
-        F.lit(False).alias("is_cancelled"),
-    )
+    return s.select(*store_columns())
 
 
 def sales_fact(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark import StorageLevel
 
+from ..operators.keys import first_batch, kept_sequence
 from ..operators.latest import latest_in_batch
 from ..sources import fs
 from ..sources.snapshots import VersionedTable
@@ -57,20 +58,29 @@ class Warehouse:
     def stage(self) -> str:
         return self.path("stage")
 
-    def table(self, name: str, schema, keys) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(name), schema, keys)
+    def table(self, name: str, schema, keys, **options) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), schema, keys, **options)
 
 
-def fold_onto(table: VersionedTable, customers: DataFrame, addresses: DataFrame, batches: list[int]):
+def fold_onto(
+    table: VersionedTable, customers: DataFrame, addresses: DataFrame, batches: list[int], keep_numbers: bool = False
+):
     """Fold ``batches`` of changes onto the table's snapshot just before the first of them.
 
     Returns the new versions and the prior snapshot (None when the fold
     starts from an empty dimension).  New keys are numbered after the prior
-    snapshot's largest surrogate key.
+    snapshot's largest surrogate key; with ``keep_numbers``, keys that later
+    snapshots already hold keep theirs.
     """
     done = table.committed_batches()
     first = batches[0]
     prior = table.snapshot(as_of=first - 1) if any(b < first for b in done) else None
+    if keep_numbers and any(b > first for b in done):
+        new = first_batch(customers, "customer_id").withColumnRenamed("customer_id", "customer_key")
+        if prior is not None:
+            new = new.join(prior.select("customer_key"), "customer_key", "left_anti")
+        keys = kept_sequence(new, "customer_key", table.snapshot(), "surrogate_key")
+        return C.fold_customer_changes(C.assemble_changes(customers, addresses), keys, prior), prior
     top = 0
     if prior is not None:
         top = int(prior.agg(F.max("surrogate_key")).first()[0] or 0)
@@ -107,7 +117,7 @@ class CustomerLoad:
         folded = sorted(set(todo) | {b for b in done if b > todo[0]})
         cust = read_batches(self.spark, ECOM_CUSTOMER, stage, folded)
         addr = read_batches(self.spark, CUSTOMER_ADDRESS, stage, folded)
-        versions, prior = fold_onto(self.dim, cust, addr, folded)
+        versions, prior = fold_onto(self.dim, cust, addr, folded, keep_numbers=True)
 
         # Versions and rejects feed both the published tables and the audit: keep them
         # once rather than folding twice.

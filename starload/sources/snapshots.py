@@ -11,7 +11,8 @@ So a table is a log of row versions plus a log of commits:
 
 The snapshot after batch b is, per key, the version with the greatest batch
 id up to b, and among versions of the same batch the one of the latest
-commit (a refold that rewrote later batches wins over what it replaced).  A
+commit (a refold that rewrote later batches wins over what it replaced); a
+table of whole histories takes the latest commit first.  A
 commit writes only what changed, O(changes) rather than O(table), and every
 committed batch stays readable.  ``compact`` writes the current snapshot as a
 base, so reading the latest state no longer scans older commits; bases never
@@ -41,12 +42,20 @@ class VersionedTable:
         schema: StructType,
         keys: Sequence[str],
         compact_every: int | None = 32,
+        whole_history: bool = False,
+        partition_by: str | None = None,
     ):
+        """``whole_history``: a commit holds all versions its keys have from the commit's first batch on,
+        so a later commit replaces what earlier ones say about these batches.
+        ``partition_by``: a key column by which the files are laid out, so that filters on it prune them.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.whole_history = whole_history
+        self.partition_by = partition_by
 
     # --- commit log ---------------------------------------------------------------------------
 
@@ -78,6 +87,14 @@ class VersionedTable:
     def _columns(self):
         return [F.col(f.name).cast(f.dataType) for f in self.schema.fields] + [F.col("batch_id").cast("bigint")]
 
+    def _write(self, versions: DataFrame, folder: str) -> None:
+        rows, path = versions.select(*self._columns()), f"{self.root}/data/{folder}"
+        if self.partition_by is None:
+            rows.write.mode("errorifexists").parquet(path)
+        else:
+            # Rebalancing gives small partitions one file and splits large ones over tasks.
+            rows.hint("rebalance", F.col(self.partition_by)).write.mode("errorifexists").partitionBy(self.partition_by).parquet(path)
+
     def commit(
         self, versions: DataFrame, batch_ids: Iterable[int], side_outputs: dict[str, DataFrame] | None = None
     ) -> None:
@@ -94,7 +111,7 @@ class VersionedTable:
         folder = f"{seq:08d}-{uuid.uuid4().hex[:8]}"
         for name, df in (side_outputs or {}).items():
             df.write.mode("errorifexists").parquet(f"{self.root}/side/{name}/{folder}")
-        versions.select(*self._columns()).write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
+        self._write(versions, folder)
         self._write_record({"seq": seq, "data": folder, "batches": batch_ids})
         since_base = [r for r in records if r["seq"] > self._latest_base_seq(records)]
         if self.compact_every and len(since_base) + 1 >= self.compact_every:
@@ -112,9 +129,7 @@ class VersionedTable:
             return
         seq = max(r["seq"] for r in records) + 1
         folder = f"{seq:08d}-base-{uuid.uuid4().hex[:8]}"
-        self.snapshot(with_batch=True).select(*self._columns()).write.mode("errorifexists").parquet(
-            f"{self.root}/data/{folder}"
-        )
+        self._write(self.snapshot(with_batch=True), folder)
         self._write_record({"seq": seq, "data": folder, "batches": [], "base": True, "upto": committed[-1], "covers": committed})
 
     # --- reads --------------------------------------------------------------------------------
@@ -133,17 +148,21 @@ class VersionedTable:
         use = [r for r in records if not r.get("base") and (base is None or r["seq"] > base["seq"])]
         if base is not None:
             use = [base] + use
+        return self._read(use).where(F.col("batch_id").isin(sorted(committed)))
+
+    def _read(self, records: list[dict]) -> DataFrame:
         schema = StructType(self.schema.fields + [BATCH_FIELD])
-        if not use:
-            return self.spark.createDataFrame([], schema).withColumn("_seq", F.lit(0))
-        parts = [
-            self.spark.read.schema(schema).parquet(f"{self.root}/data/{r['data']}").withColumn("_seq", F.lit(r["seq"]))
-            for r in use
-        ]
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
-        return df.where(F.col("batch_id").isin(sorted(committed)))
+        df = self.spark.createDataFrame([], schema).withColumn("_seq", F.lit(0))
+        for n, r in enumerate(records):
+            part = self.spark.read.schema(schema).parquet(f"{self.root}/data/{r['data']}").withColumn("_seq", F.lit(r["seq"]))
+            df = df.unionByName(part) if n else part
+        return df
+
+    def history(self) -> DataFrame:
+        """Every version that the snapshots of all batches consist of, with its ``batch_id``."""
+        rows = self._read([r for r in self.records() if not r.get("base")])
+        w = Window.partitionBy(*self.keys).orderBy("batch_id") if self.whole_history else Window.partitionBy(*self.keys, "batch_id")
+        return rows.withColumn("_newest", F.max("_seq").over(w)).where("_seq = _newest").drop("_seq", "_newest")
 
     def side_output(self, name: str) -> DataFrame | None:
         """The named side output of every commit, or None if no commit wrote one."""
@@ -154,6 +173,6 @@ class VersionedTable:
     def snapshot(self, as_of: int | None = None, with_batch: bool = False) -> DataFrame:
         """Per key, the version of the greatest batch up to ``as_of``, latest commit first."""
         v = self.versions(as_of)
-        w = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"), F.desc("_seq"))
+        w = Window.partitionBy(*self.keys).orderBy(*[F.desc(c) for c in (("_seq", "batch_id") if self.whole_history else ("batch_id", "_seq"))])
         drop = ["_rn", "_seq"] + ([] if with_batch else ["batch_id"])
         return v.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop(*drop)

@@ -258,6 +258,23 @@ CUSTOMER_DIM_SCHEMA = _schema(
     "shipping_zip STRING"
 )
 
+PRODUCT_DIM_SCHEMA = _schema(
+    "product_surrogate_key BIGINT, product_id BIGINT, product_name STRING, product_category STRING, product_brand STRING, "
+    "product_unit_cost DOUBLE, product_discontinued BOOLEAN, product_no_longer_offered BOOLEAN, "
+    "product_preferred_supplier_id BIGINT, supplier_name STRING, supplier_is_active BOOLEAN, start_date DATE, last_update_date DATE"
+)
+
+STORE_DIM_SCHEMA = _schema(
+    "store_surrogate_key BIGINT, store_id BIGINT, store_name STRING, store_manager_name STRING, store_number_of_employees BIGINT, "
+    "store_opened_date DATE, store_closed_date DATE, store_location_id BIGINT, street_address STRING, city STRING, state STRING, "
+    "zip_code STRING, sq_footage DOUBLE"
+)
+
+DATE_DIM_SCHEMA = _schema(
+    "date_key INT, calendar_date DATE, year INT, quarter INT, month INT, month_name STRING, day_of_month INT, iso_day_of_week INT, "
+    "iso_week INT, iso_year INT, is_weekend BOOLEAN"
+)
+
 SALES_FACT_SCHEMA = _schema(
     "channel STRING, source_id BIGINT, order_id BIGINT, date_key INT, customer_key BIGINT, "
     "product_key BIGINT, store_key BIGINT, quantity BIGINT, unit_price DECIMAL(18,2), "
