@@ -15,7 +15,7 @@ from .functions.dates import BATCH_EPOCH
 from .operators import keys as K
 from .operators import synth
 from .operators.latest import current_image
-from .plans import arrivals, customer, customer_history, inventory, product, quality, sales, store, warehouse, web
+from .plans import arrivals, customer, customer_history, demand, inventory, location, product, quality, sales, store, warehouse, web
 from .plans import date_dimension as calendar_plan
 from .plans.daily import DailyWarehouse, merge_versions, product_table
 from .plans.fact_history import loyalty_owners, sales_restatements
@@ -613,3 +613,26 @@ def load_product_dimension(spark: SparkSession, root: str) -> DataFrame:
 def sales_restatements_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """How each batch changed the monthly sales per channel reported before it."""
     return sales_restatements(*[read_source(spark, root, s) for s in (ORDER1, ORDER_LINE_ITEM, STORE_SALES)])
+
+
+# --- demand and places --------------------------------------------------------------------------
+
+
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a product's cost with its sales in the four weeks before and after."""
+    return demand.price_change_effect(product_price_changes(spark, root), _fact(spark, root), build_date_dimension(spark, root))
+
+
+def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's expected daily demand for two weeks, and a trial on the last two weeks of sales."""
+    path = new_work_dir(spark, "daily-demand")
+    # The forecast reads daily totals many times; the fact is resolved once.
+    demand.daily_demand(_fact(spark, root)).write.parquet(path)
+    return demand.forecast_demand(spark.read.parquet(path))
+
+
+def build_location_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Store the link from every store and customer address to its location; count them per location."""
+    path = new_work_dir(spark, "location-links")
+    location.location_links(_store_dim(spark, root), _dimension(spark, root)).write.parquet(path)
+    return location.location_dimension(spark.read.parquet(path))
