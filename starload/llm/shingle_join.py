@@ -3,24 +3,26 @@
 The Jaccard similarity of two documents' shingle sets decides whether they
 link, and links are found exactly, in three steps:
 
-1.  Each set is cut into more hash ranges than two linked sets can have
-    differences, so at least one range is the same in both.  Documents that
-    share a whole range form a family; most documents share none.
-2.  Within a family every set becomes a point: its shingle counts in 64
-    groups.  An R-tree over these points finds possible partners, as the sum
-    of the smaller counts bounds the overlap.
-3.  Pairs that pass the bound are compared shingle by shingle, unless earlier
-    links already connect them.
+1.  Each set gives out its rarest shingles, just enough of them that two linked
+    sets share at least one.  Passages that very many texts hold are not rare,
+    so texts that only share those do not meet.
+2.  Every set is a point: its shingle counts in 256 groups.  Where sets meet,
+    an R-tree over their points finds possible partners, as the sum of the smaller
+    counts bounds the overlap.
+3.  Pairs that pass the bound are compared shingle by shingle.
+
+Where many sets meet, all are first compared with one of them.  That connects most of
+a large group of near copies, and only sets of different groups remain to be compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .blocks import written_once
@@ -30,15 +32,16 @@ from .word_hashes import mixed, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
-GROUPS = 64
+#: Groups whose shingle counts make up a point.
+GROUPS = 256
+#: Counters by which shingles are ordered from rare to frequent.
+FREQUENCIES = 1 << 14
 #: Bytes of text hashed at once.
 HASHED_BYTES = 1_000_000
-#: Points under one node of the tree.
+#: Points under one node of the tree; meetings of more sets start with one of them.
 FANOUT = 32
-#: Sets of a family that one task joins; larger families are dealt out.
-FAMILY_PART = 4096
-#: Linked groups of more sets are visited by others as a whole.
-HOST_SIZE = 32
+#: Points that one task joins, about.
+TASK_POINTS = 100_000
 
 
 def shingle_sets(texts: list[bytes], shingle: int) -> Iterator[np.ndarray]:
@@ -53,86 +56,87 @@ def shingle_sets(texts: list[bytes], shingle: int) -> Iterator[np.ndarray]:
             yield np.unique(runs[begin : end - shingle + 1]) if size >= shingle else run_hashes(hashes[begin:end], size) if size else runs[:0]
 
 
-def size_classes() -> np.ndarray:
-    """Upper ends of the size classes of all possible sets, each about half as large again as the one before."""
-    ends = [1]
-    while ends[-1] < 1 << 40:
-        ends.append(max(ends[-1] + 1, ends[-1] * 3 // 2))
-    return np.array(ends)
+def rarest(found: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set in the order that all sets use; linked sets share one of theirs.
 
+    Linked sets share ``percent`` of either, so at most the rest can come before the first shared one.
+    """
+    most = len(found) * (100 - percent) // 100 + 1
+    return found[np.lexsort((found, frequencies[(found % np.uint64(FREQUENCIES)).astype("i8")]))[:most]]
 
-def range_keys(found: np.ndarray, percent: int, ends: np.ndarray) -> np.ndarray:
-    """Keys of which two linked sets share at least one.
 
-    Linked sets meet in the size class of the larger one.  There, sets of up
-    to ``end`` shingles differ in at most ``differences``, so of the ranges at
-    least ``1 + spare`` are equal.  A set with at most ``spare`` empty ranges
-    thus shares one with content; only sets with more also give out empty ones.
-    """
-    n, keys = len(found), []
-    sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(mixed(found))])
-    for level in range(np.searchsorted(ends, n), np.searchsorted(ends, n * 100 // percent) + 1):
-        differences = 2 * int(ends[level]) * (100 - percent) // (100 + percent)
-        spare = 1 + differences // 24
-        ranges = differences + 1 + spare
-        edges = np.searchsorted(found >> np.uint64(32), (np.arange(ranges + 1, dtype="u8") << np.uint64(32)) // np.uint64(ranges))
-        content = sums[edges[1:]] - sums[edges[:-1]]
-        key = mixed(content + mixed(np.arange(ranges, dtype="u8") + np.uint64((level + 1) << 32)))
-        full = edges[1:] > edges[:-1]
-        keys.append(key if ranges - full.sum() > spare else key[full])
-    return np.concatenate(keys)
+def point(found: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each group, in as few bytes as hold the largest number."""
+    counts = np.bincount((found >> np.uint64(56)).astype("i8"), minlength=GROUPS)
+    return counts.astype(f"<u{next(size for size in (1, 2, 4) if counts.max() < 1 << 8 * size)}").tobytes()
+
+
+def may_link(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these counts can share enough; rows of ``one`` and ``other`` belong together."""
+    sizes, others = one.sum(axis=-1, dtype="i8"), other.sum(axis=-1, dtype="i8")
+    overlap = np.minimum(one, other).sum(axis=-1, dtype="i8")
+    return (100 + percent) * overlap >= percent * (sizes + others)
 
 
 class CountTree:
     """A packed R-tree over count vectors that answers which points may overlap enough."""
 
-    def __init__(self, counts: np.ndarray, sizes: np.ndarray):
-        self.levels, level = [], (counts, sizes, sizes)
+    def __init__(self, counts: np.ndarray):
+        sizes = counts.sum(axis=1, dtype="i8")
+        # Sets of like size and like counts become neighbours, so that a node's largest counts stay tight.
+        self.order = np.lexsort((counts[:, 2], counts[:, 1], counts[:, 0], np.log2(sizes).round(1)))
+        level = counts[self.order], sizes[self.order], sizes[self.order]
+        self.levels = [level]
         while len(level[0]) > FANOUT:
             cuts = np.arange(0, len(level[0]), FANOUT)
             level = np.maximum.reduceat(level[0], cuts), np.minimum.reduceat(level[1], cuts), np.maximum.reduceat(level[2], cuts)
             self.levels.append(level)
-        self.points = counts, sizes, sizes
 
-    def partners(self, counts: np.ndarray, size: int, percent: int, allowed: np.ndarray) -> np.ndarray:
-        """Allowed points that can share enough with a set of these counts."""
-        at = None
-        for most, least_size, most_size in [*reversed(self.levels), self.points]:
+    def partners(self, counts: np.ndarray, percent: int) -> np.ndarray:
+        """Positions of the points that can share enough with a set of these counts."""
+        size, at = int(counts.sum()), None
+        for most, least_size, most_size in reversed(self.levels):
             if at is None:
                 at = np.arange(len(most))
             else:
                 at = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 at = at[at < len(most)]
-            if most is self.points[0]:
-                at = at[allowed[at]]
             at = at[(100 * most_size[at] >= percent * size) & (percent * least_size[at] <= 100 * size)]
             overlap = np.minimum(most[at], counts).sum(axis=1, dtype="i8")
             at = at[(100 + percent) * overlap >= percent * (size + least_size[at])]
-        return at
+        return self.order[at]
+
 
+def candidates(meeting: np.ndarray, node: np.ndarray, known: np.ndarray, counts: np.ndarray, first: bool, percent: int) -> np.ndarray:
+    """Pairs of positions that share a meeting and may link; at first, large meetings compare all with one set.
 
-def link_sets(sets: list[np.ndarray], known: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of positions that link sets not connected before; ``known`` numbers what already is."""
-    sizes = np.fromiter(map(len, sets), "i8", len(sets))
-    counts = np.array([np.bincount((s >> np.uint64(58)).astype("i8"), minlength=GROUPS) for s in sets], "i4")
-    # Sets of like size and like counts become neighbours, so that a node's largest counts stay tight.
-    order = np.lexsort((counts[:, 2], counts[:, 1], counts[:, 0], np.log2(sizes).round(1)))
-    tree, root = CountTree(counts[order], sizes[order]), known[order].copy()
+    ``known`` numbers the groups that sets are already known to belong to.
+    """
+    order = np.lexsort((node, meeting))
+    cuts = np.flatnonzero(np.diff(meeting[order])) + 1
+    begins = np.concatenate([[0], cuts]).astype("i8")
+    sizes = np.diff(np.append(begins, len(order)))
+    large, place = sizes > FANOUT, np.repeat(np.arange(len(sizes)), sizes)
     pairs = []
-    for i, own in enumerate(order.tolist()):
-        allowed = root != root[i]
-        allowed[:i] = False
-        if not allowed.any():
+    if first:
+        for step in range(1, int(sizes[~large].max(initial=1))):
+            at = np.flatnonzero((place[step:] == place[:-step]) & ~large[place[step:]])
+            pairs.append(np.stack([order[at], order[at + step]], axis=1))
+    for begin, size in zip(begins[large].tolist(), sizes[large].tolist(), strict=True):
+        here = order[begin : begin + size]
+        if first:
+            pairs.append(np.stack([np.full(size - 1, here[0]), here[1:]], axis=1))
             continue
-        for j in tree.partners(counts[own], int(sizes[own]), percent, allowed).tolist():
-            if root[j] == root[i]:
-                continue
-            other = int(order[j])
-            shared = len(np.intersect1d(sets[own], sets[other], assume_unique=True))
-            if 100 * shared >= percent * (int(sizes[own]) + int(sizes[other]) - shared):
-                pairs.append((own, other))
-                root[root == root[j]] = root[i]
-    return pairs
+        tree = CountTree(counts[here])
+        for i, own in enumerate(here.tolist()):
+            others = here[(near := tree.partners(counts[own], percent))[near > i]]
+            others = others[known[others] != known[own]]
+            pairs.append(np.stack([np.full(len(others), own), others], axis=1))
+    found = np.concatenate([*pairs, np.zeros((0, 2), "i8")]).astype("i8")
+    # Sets meet at many shingles; one comparison is enough.
+    found = found[np.unique(node[found], axis=0, return_index=True)[1]]
+    passed = [may_link(counts[part[:, 0]], counts[part[:, 1]], percent) for part in np.split(found, range(10_000, len(found), 10_000))]
+    return found[np.concatenate(passed)]
 
 
 def _long(values: np.ndarray) -> np.ndarray:
@@ -144,6 +148,22 @@ def set_key(found: np.ndarray) -> int:
     return int(_long(mixed(np.cumsum(mixed(found))[-1:] + np.uint64(len(found))))[0]) if len(found) else 0
 
 
+def _frequencies(texts: DataFrame, shingle: int) -> np.ndarray:
+    """Roughly how many texts hold the shingles of each counter; only the order of shingles depends on it."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(FREQUENCIES, "i8")
+        for batch in batches:
+            for found in shingle_sets([t or b"" for t in batch["text"]], shingle):
+                held += np.bincount((found % np.uint64(FREQUENCIES)).astype("i8"), minlength=FREQUENCIES)
+        yield pd.DataFrame({"counter": np.arange(FREQUENCIES), "n": held})
+
+    rows = texts.select("text").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(FREQUENCIES, "i8")
+    out[rows["counter"].to_numpy("i8")] = rows["n"].to_numpy("i8")
+    return out
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Every document with the group of similar documents it belongs to.
 
@@ -152,26 +172,26 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     Returns ``doc_id, n_shingles, component_id``: the smallest doc_id that links
     lead to.  A NULL or empty text has no shingles and stays alone, also beside
     other empty texts.  A group without any doc_id has a NULL component_id.
+    Further columns are left out.
     """
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    frequencies = _frequencies(texts, shingle)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = size_classes()
         for batch in batches:
             seen, rows = set(), []
             for doc, found in zip(batch["doc_id"], shingle_sets([t or b"" for t in batch["text"]], shingle), strict=True):
                 key = set_key(found)
-                # Equal sets give out their keys once a batch.
+                # Equal sets are described once a batch.
                 new = len(found) and key not in seen
                 seen.add(key)
-                rows.append((doc, len(found), key, _long(range_keys(found, percent, ends)) if new else []))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "ranges"])
+                rows.append((doc, len(found), key, _long(rarest(found, frequencies, percent)) if new else None, point(found) if new else None))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "rarest", "point"])
 
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    schema = "doc_id string, n_shingles long, set_key long, ranges array<long>"
-    described = written_once(texts.mapInPandas(describe, schema))
+    described = written_once(texts.mapInPandas(describe, "doc_id string, n_shingles long, set_key long, rarest array<long>, point binary"))
     slim = described.select("doc_id", "n_shingles", "set_key")
 
-    links = components(_links(texts, described, _families(described), shingle, percent))
+    links = components(_links(texts, described, shingle, percent))
     kind = docs.schema["doc_id"].dataType
     grouped = slim.withColumn("doc_id", F.col("doc_id").cast(kind)).join(links, F.col("set_key") == F.col("node"), "left")
     grouped = grouped.withColumn("group", F.coalesce("root", "set_key")).select("doc_id", "n_shingles", "group")
@@ -180,108 +200,56 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     return both.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _families(described: DataFrame) -> DataFrame:
-    """``node, root``: the sets that share a range with another set, by family."""
-    held = described.select("set_key", F.explode("ranges").alias("range"))
-    first = F.min("set_key").over(Window.partitionBy("range"))
-    return components(held.select(F.col("set_key").alias("a"), first.alias("b")).where("a <> b"))
+def _links(texts: DataFrame, described: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between sets, enough to connect all that any links connect."""
+    by_meeting = Window.partitionBy("meeting")
+    held = described.select("set_key", F.explode("rarest").alias("meeting"))
+    several = F.min("set_key").over(by_meeting) < F.max("set_key").over(by_meeting)
+    held = written_once(held.withColumn("_several", several).where("_several").select("meeting", "set_key").distinct())
+    points = described.where("point IS NOT NULL").groupBy(F.col("set_key").alias("_set")).agg(F.first("point").alias("point"))
+
+    def pairs(rows: DataFrame, first: bool) -> DataFrame:
+        """``a, b``: sets of ``meeting, set_key, known`` that may link."""
+        tasks = max(1, math.ceil(rows.count() / TASK_POINTS))
+
+        def join(rows: pd.DataFrame) -> pd.DataFrame:
+            counts = np.array([np.frombuffer(p, f"<u{len(p) // GROUPS}") for p in rows["point"]], "i4")
+            node = rows["set_key"].to_numpy("i8")
+            found = candidates(rows["meeting"].to_numpy("i8"), node, rows["known"].to_numpy("i8"), counts, first, percent)
+            return pd.DataFrame(np.sort(node[found], axis=1), columns=["a", "b"])
+
+        placed = rows.join(points, F.col("set_key") == F.col("_set")).withColumn("task", F.pmod(F.xxhash64("meeting"), F.lit(tasks)).cast("int"))
+        return placed.select("task", "meeting", "set_key", "known", "point").groupBy("task").applyInPandas(join, "a long, b long").distinct()
+
+    links = _verified(pairs(held.withColumn("known", F.col("set_key")), True), texts, described, shingle, percent)
+    large = held.groupBy(F.col("meeting").alias("_large")).agg(F.count("*").alias("n")).where(F.col("n") > FANOUT)
+    if not large.take(1):
+        return links
+    known = components(links)
+    rest = held.join(large.select("_large"), F.col("meeting") == F.col("_large")).join(known, F.col("set_key") == F.col("node"), "left")
+    rest = rest.select("meeting", "set_key", F.coalesce("root", "set_key").alias("known"))
+    rest = rest.withColumn("_apart", F.min("known").over(by_meeting) < F.max("known").over(by_meeting)).where("_apart").drop("_apart")
+    return links.unionByName(_verified(pairs(written_once(rest), False), texts, described, shingle, percent))
 
 
-def _links(texts: DataFrame, described: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between sets, enough to connect all that any links connect."""
+def _verified(pairs: DataFrame, texts: DataFrame, described: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets do share enough."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [s for s in shingle_sets([t or b"" for t in batch["text"]], shingle) if len(s)]
-            keys = [set_key(s) for s in found]
-            rows = pd.DataFrame({"set_key": np.array(keys, "i8"), "shingles": [s.tobytes() for s in found]})
-            yield rows.drop_duplicates("set_key")
-
-    def linked(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, first = np.unique(rows["node"].to_numpy("i8"), return_index=True)
-        found = [np.frombuffer(s, "u8") for s in rows["shingles"].to_numpy()[first]]
-        at = np.array(link_sets(found, rows["known"].to_numpy("i8")[first], percent), "i8").reshape(-1, 2)
-        return pd.DataFrame({"a": keys[at[:, 0]], "b": keys[at[:, 1]]})
-
-    def linked_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Links of every meeting, from rows sorted by meeting; most meetings are too small for a call each."""
-        waiting = None
-        for batch in chain(batches, [None]):
-            rows = waiting if batch is None else pd.concat([waiting, batch])
-            if rows is None or not len(rows):
-                continue
-            cells = rows[["meeting", "row", "column"]].to_numpy("i8")
-            cuts = [0, *(np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1).tolist()]
-            if batch is None:
-                cuts.append(len(rows))
-            # The last meeting of a batch may go on in the next one.
-            waiting = rows.iloc[cuts[-1] :]
-            found = [linked(rows.iloc[begin:end]) for begin, end in pairwise(cuts)]
-            if found:
-                yield pd.concat(found)
+            yield pd.DataFrame({"node": np.array(list(map(set_key, found)), "i8"), "shingles": list(map(_long, found))}).drop_duplicates("node")
 
+    pairs = written_once(pairs)
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("_asked")).distinct()
     # One document stands for each set; its text is read again for the set itself.
-    speakers = described.join(families, F.col("set_key") == F.col("node")).groupBy("set_key").agg(F.min("doc_id").alias("_speaker"))
+    speakers = described.join(asked, F.col("set_key") == F.col("_asked")).groupBy("set_key").agg(F.min("doc_id").alias("_speaker"))
     speaking = texts.join(speakers.select("_speaker").distinct(), F.col("doc_id").eqNullSafe(F.col("_speaker")), "left_semi")
-    found = speaking.select("text").mapInPandas(sets, "set_key long, shingles binary")
-    members = found.join(families, F.col("set_key") == F.col("node")).select("root", "node", "shingles")
-    sizes = families.groupBy(F.col("root").alias("family")).agg(F.ceil(F.count("*") / FAMILY_PART).cast("int").alias("parts"))
-    members = written_once(members.join(sizes, F.col("root") == F.col("family")).drop("root"))
-
-    own_part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    # The family's first set visits all parts and so connects most of a group of near copies at once.
-    visits = F.when((F.col("node") == F.col("family")) & (F.col("parts") > 1), everywhere).otherwise(F.array(own_part))
-    dealt = members.withColumn("known", F.col("node")).withColumn("part", F.explode(visits))
-    links = written_once(dealt.groupBy("family", "part").applyInPandas(linked, "a long, b long"))
-    if not members.where("parts > 1").take(1):
-        return links
-    known = components(links)
-    labelled = members.where("parts > 1").join(known.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-    labelled = written_once(labelled.select("node", "shingles", F.coalesce("root", "node").alias("known")))
-    cell = ["meeting", "row", "column"]
-    placed = _meetings(described, labelled.select("node", "known")).join(labelled, "node")
-    return links.unionByName(placed.repartition(*cell).sortWithinPartitions(*cell).mapInPandas(linked_in_turn, "a long, b long"))
-
-
-def _meetings(described: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``meeting, row, column, node``: where sets of different groups that share a range can still be compared.
-
-    Sets of small groups meet by range.  A large group is host instead: sets of
-    smaller groups that share any range with it visit it once, whatever the
-    number of ranges.  Large meetings are cells of a grid, own sets by row and
-    guests by column, so that each own set meets each guest in one cell.
-    """
-    sizes = labelled.groupBy(F.col("known").alias("_known")).agg(F.count("*").alias("size"))
-    sized = labelled.join(sizes, F.col("known") == F.col("_known")).drop("_known")
-    ranges = described.select("set_key", F.explode("ranges").alias("range"))
-    held = ranges.join(sized, F.col("set_key") == F.col("node")).select("range", "node", "known", "size")
-    shared = held.groupBy("range").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high").select("range")
-    held = written_once(held.join(shared, "range").distinct())
-
-    # Ranges that the same sets share are one meeting.
-    small = held.where(F.col("size") <= HOST_SIZE)
-    meetings = small.groupBy("range").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.bit_xor(F.xxhash64("node")).alias("meeting"))
-    small = small.join(meetings.where("low < high"), "range").select("meeting", "node").distinct()
-    hosts = held.where(F.col("size") > HOST_SIZE).select("range", F.col("known").alias("meeting"), F.col("size").alias("host_size")).distinct()
-    smaller = F.struct("size", "known") < F.struct("host_size", "meeting")
-    guests = held.join(hosts, "range").where(smaller).select("meeting", "node").distinct()
-    own = sized.where(F.col("size") > HOST_SIZE).select(F.col("known").alias("meeting"), "node").unionByName(small)
-    guests = guests.unionByName(small)
-
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("meeting").agg(F.ceil(F.count("*") / FAMILY_PART).cast("int").alias(name))
-
-    def part(of: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(of)).cast("int")
-
-    def each(of: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
-
-    grid = parts(own, "rows").join(parts(guests, "columns"), "meeting")
-    by_row = own.join(grid, "meeting").select("meeting", part("rows").alias("row"), each("columns").alias("column"), "node")
-    by_column = guests.join(grid, "meeting").select("meeting", each("rows").alias("row"), part("columns").alias("column"), "node")
-    return by_row.unionByName(by_column).distinct()
+    found = written_once(speaking.select("text").mapInPandas(sets, "node long, shingles array<long>").dropDuplicates(["node"]))
+    one, other = (found.select(F.col("node").alias(n), F.col("shingles").alias(f"in_{n}")) for n in "ab")
+    shared = F.size(F.array_intersect("in_a", "in_b"))
+    union = F.size("in_a") + F.size("in_b") - shared
+    return written_once(pairs.join(one, "a").join(other, "b").where(100 * shared >= percent * union).select("a", "b"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -292,5 +260,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int =
     report = near_duplicates(docs, shingle, percent).groupBy("doc_id").agg(
         F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")
     )
-    gone = report.where(~F.col("stays")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    gone = report.where(~F.col("stays")).select(F.col("doc_id").alias("gone"))
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")

@@ -256,9 +256,9 @@ def test_toxicity_is_learned(spark, docs, empty):
 
 
 def test_near_duplicates_of_large_families(spark, monkeypatch):
-    """Families dealt out over many small parts give the same groups as comparing every pair."""
-    monkeypatch.setattr(shingle_join, "FAMILY_PART", 4)
-    monkeypatch.setattr(shingle_join, "HOST_SIZE", 3)
+    """Meetings of many sets, dealt out over many tasks, give the same groups as comparing every pair."""
+    monkeypatch.setattr(shingle_join, "FANOUT", 3)
+    monkeypatch.setattr(shingle_join, "TASK_POINTS", 200)
     rng = random.Random(5)
 
     def words(n):
