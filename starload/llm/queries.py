@@ -19,7 +19,7 @@ from .repeated_passages import drop_repeated_passages
 from .shingle_join import near_duplicates
 from .simhash import similar_fingerprints
 from .site_lines import drop_site_lines
-from .toxicity import THRESHOLD, labelled_texts, score_toxicity
+from .toxicity import THRESHOLD, score_toxicity
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,7 +85,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = _documents(spark, tables).select("doc_id", "text")
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    scored = score_toxicity(docs, labelled_texts(docs, labels).where(~held_out))
+    scored = score_toxicity(docs, labels.where(~held_out))
     predicted = (F.col("_score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), F.col("_score").alias("score"), predicted)
 

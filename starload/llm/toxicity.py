@@ -5,7 +5,8 @@ word itself occurs in toxic than in clean training texts, and the same for
 the character runs it is made of, so that unseen forms of known words count.
 A gated recurrent layer reads each window of words in both directions,
 attention weighs its states into one vector, and a text gets the score of its
-most toxic window.  All overlapping windows of the whole text are scored.
+most toxic window.  Windows of 64 words start every 32 words over the whole
+text, so that a passage of up to 32 words lies whole in one of them.
 Everything is trained here, in numpy, on a bounded sample of labelled texts.
 """
 
@@ -20,8 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .blocks import written_once
+
 WINDOW = 64
-STRIDE = 48
+STRIDE = 32
 HIDDEN = 8
 #: Labelled texts trained on, at most so many of each class, picked by a hash of doc_id.
 SAMPLE = {1: 2000, 0: 3000}
@@ -71,7 +74,7 @@ class WordInputs(dict):
 
 
 def windows_of(numbers: np.ndarray) -> np.ndarray:
-    """All overlapping windows of a text's word numbers, filled up with 0; one empty window for no words."""
+    """The overlapping windows of a text's word numbers, filled up with 0; one empty window for no words."""
     count = 1 + max(0, -(-(len(numbers) - WINDOW) // STRIDE))
     padded = np.zeros((count - 1) * STRIDE + WINDOW, "i4")
     padded[: len(numbers)] = numbers
@@ -161,7 +164,7 @@ class Scorer:
         number: dict[bytes, int] = {}
         split = [np.array([number.setdefault(w, len(number)) for w in words_of(t)], "i4") for t in texts]
         runs = [np.array(grams(w)) for w in number]
-        sizes = np.array(list(map(len, runs)))
+        sizes = np.array(list(map(len, runs)), "i8")
         flat, begins = np.concatenate([*runs, np.zeros(0, "i8")]), np.cumsum(sizes) - sizes
         lengths = np.minimum(np.fromiter(map(len, number), "i8"), 20) / 20
         words = [np.unique(w) for w in split]
@@ -198,26 +201,32 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(logits, begins) + self.shift, -50, 50)))
 
 
-def train(labelled: DataFrame) -> Scorer | None:
-    """Train on ``doc_id, text, toxic``; None unless both classes have at least ``FOLDS`` texts."""
-    counts = {r["toxic"]: r["count"] for r in labelled.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+def train(docs: DataFrame, labels: DataFrame) -> Scorer | None:
+    """Train on documents with a label; None unless both classes have at least ``FOLDS`` of them.
+
+    The sample is picked by id, so that only its texts are read.  A document labelled twice counts as toxic if once so.
+    """
+    one = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    there = written_once(one.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    counts = {r["toxic"]: r["count"] for r in there.groupBy("toxic").count().collect()}
     if min(counts.get(0, 0), counts.get(1, 0)) < FOLDS:
         return None
-    picked = [
-        labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", F.col("text").cast("binary").alias("text"), "toxic")
-        for label, most in SAMPLE.items()
-    ]
-    rows = picked[0].unionByName(picked[1]).toArrow().to_pandas().sort_values(["toxic", "doc_id"], kind="stable")
-    return Scorer(list(rows["text"]), rows["toxic"].to_numpy("i8"), counts[1] / (counts[0] + counts[1]))
+    picked = [there.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in SAMPLE.items()]
+    # At most SAMPLE ids, which every task can hold.
+    sample = F.broadcast(picked[0].unionByName(picked[1]))
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(sample, "doc_id").toArrow().to_pandas()
+    rows = rows.sort_values(["toxic", "doc_id", "text"], kind="stable", na_position="first")
+    return Scorer([t or b"" for t in rows["text"]], rows["toxic"].to_numpy("i8"), counts[1] / (counts[0] + counts[1]))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """All columns of ``docs`` and ``_score``, from 0 to 1, higher for texts more likely to be toxic.
 
-    A NULL text is scored as an empty one.  Without enough labelled texts of
-    both classes every score is 0.
+    ``labels`` gives ``doc_id, toxic`` for documents of ``labelled``, or else of ``docs``.  A NULL text
+    is scored as an empty one, repeated rows alike.  Without enough labelled texts of both classes every
+    score is 0.  A column ``_score`` of ``docs`` is replaced.
     """
-    scorer = docs.sparkSession.sparkContext.broadcast(train(labelled))
+    scorer = docs.sparkSession.sparkContext.broadcast(train(docs if labelled is None else labelled, labels))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -233,8 +242,3 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     return docs.withColumn("_score", score(F.col("text").cast("binary")))
 
-
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, toxic`` of the documents with a label; a document labelled twice counts as toxic if once so."""
-    one = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(one, "doc_id")

@@ -5,24 +5,26 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starload.llm import shingle_join
 from starload.llm.context_tree import score_texts
 from starload.llm.exact_dedup import CuckooIndex, drop_exact_copies, exact_copies
 from starload.llm.fingerprints import _paragraphs, changed_sections, fingerprint, neighbour_report
 from starload.llm.mixing import mixed_documents, with_copies
-from starload.llm.packing import best_fill, pack_documents
+from starload.llm.packing import best_fill, pack_documents, pieces
 from starload.llm.personal_data import personal_data
 from starload.llm.queries import vocabulary_file
 from starload.llm.repeated_passages import drop_repeated_passages
-from starload.llm.shingle_join import near_duplicates
+from starload.llm.shingle_join import drop_near_duplicates, near_duplicates
 from starload.llm.site_lines import drop_site_lines
-from starload.llm.toxicity import score_toxicity
+from starload.llm.toxicity import Network, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, digest string, size long, _score string"
 
@@ -250,9 +252,54 @@ def test_toxicity_is_learned(spark, docs, empty):
             text[rng.randrange(len(text))] = text[0] = "grobnik"
         made.append((i, " ".join(text), int(i % 4 == 0)))
     table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
-    scored = score_toxicity(table.where("doc_id >= 300"), table.where("doc_id < 300")).collect()
+    scored = score_toxicity(table.where("doc_id >= 300"), table, labelled=table.where("doc_id < 300")).collect()
     assert np.mean([(r["_score"] >= 0.3) == (r["toxic"] == 1) for r in scored]) > 0.9
     assert score_toxicity(docs.select("doc_id", "text"), empty.selectExpr("doc_id", "text", "1 as toxic")).where("_score <> 0").count() == 0
+    blank = spark.createDataFrame([(i, None if i % 2 else "", i % 2) for i in range(12)], "doc_id long, text string, toxic int")
+    assert score_toxicity(blank, blank).count() == 12
+
+
+def test_network_gradients_equal_numeric_differences():
+    rng = np.random.default_rng(1)
+    network, table = Network(4), rng.standard_normal((20, 4)).astype("f8")
+    network.p = {k: v.astype("f8") for k, v in network.p.items()}
+    windows, labels = rng.integers(0, 20, (5, 64)), np.array([0, 1, 1, 0, 1.0])
+
+    def loss():
+        x = network.forward(table, windows)
+        return np.mean(np.logaddexp(0, x) - labels * x)
+
+    for name, gradient in network.gradients(table, windows, labels).items():
+        at = tuple(rng.integers(0, n) for n in gradient.shape)
+        value, step = network.p[name][at], 1e-2
+        network.p[name][at] = value + step
+        above = loss()
+        network.p[name][at] = value - step
+        assert (above - loss()) / (2 * step) == pytest.approx(gradient[at], rel=0.02, abs=1e-4)
+        network.p[name][at] = value
+
+
+def test_token_ids_equal_the_tokenizers(spark):
+    rng = random.Random(3)
+    signs = "abcXYZ İıßñÉ你好привет123.,!?'\"-()\n\t\u0307\u0301😀"
+    texts = ["ANKARA VALİSİ.", "SAHİBİ, burada", *("".join(rng.choices(signs, k=rng.randint(1, 60))) for _ in range(400))]
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["ids_crc32"] for r in pieces(made, vocabulary_file()).collect()}
+    plain = [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for t in texts]
+    assert found == {i: zlib.crc32(ids) for i, ids in enumerate(plain)}
+
+
+def test_personal_data_survives_long_numbers(spark):
+    texts = ["0" * 5000 + ".1.1.1", "9" * 5000 + ".1.1.1", "a" * 60 + "1", "300.1.1.1 and 10.0.0.255"]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["n_ip"] for r in found] == [1, 0, 0, 1]
+
+
+def test_documents_keep_columns_named_like_those_used_inside(spark):
+    made = spark.createDataFrame([(1, "a b", "x", "y", "z"), (2, "A b", "x", "y", "z")], "doc_id long, text string, _digest string, _gone string, gone string")
+    assert list(map(tuple, drop_exact_copies(made).collect())) == [(2, "A b", "x", "y", "z")]
+    assert list(map(tuple, drop_near_duplicates(made).collect())) == [(1, "a b", "x", "y", "z")]
 
 
 def test_near_duplicates_of_large_families(spark, monkeypatch):
