@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+
 #: A line on more than this share of a host's pages is boilerplate.
 MAX_RATIO = 0.3
 #: A line must also recur on this many pages: on a host with one page every line would have ratio 1.
@@ -43,7 +45,10 @@ def drop_site_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
     a usable URL form one group with an empty host.  NULL or empty HTML gives
     an empty text.
     """
-    split = pages.select("page_id", host(F.col("url")).alias("host"), text_lines(F.col("html")).alias("lines"))
+    # HTML is taken apart once; both passes read the lines.
+    folder = new_work_dir(pages.sparkSession, "site-lines")
+    pages.select("page_id", host(F.col("url")).alias("host"), text_lines(F.col("html")).alias("lines")).write.parquet(folder)
+    split = pages.sparkSession.read.parquet(folder)
     hashes = F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))
     held = split.select("page_id", "host", F.explode(hashes).alias("line"))
     totals = split.groupBy("host").agg(F.count("*").alias("pages"))
