@@ -168,7 +168,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 def _grouped(docs: DataFrame, carry: list[str]) -> DataFrame:
     row = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("_row")] if carry else []
-    hashed = with_digests(docs).select("doc_id", "_digest", *row)
+    hashed = with_digests(docs.select("doc_id", "text", *row)).drop("text")
     both = hashed.join(distinct_texts(hashed.select("doc_id", "_digest")), F.col("_digest") == F.col("digest"))
     # Rows of one doc_id, numbered within each of its texts: of repeated rows one is kept.
     order = Window.partitionBy("doc_id").orderBy("digest")

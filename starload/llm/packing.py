@@ -66,7 +66,8 @@ class WordEncoder(dict):
         parts, letters, others = [], set(), set()
         for word in new:
             core = word.rstrip(MARKS)
-            if core.isalpha():
+            # Some letters become a letter and a mark in lower case, which may join with what follows.
+            if core.isalpha() and core.lower().isalpha():
                 tail = word[len(core) :]
                 core = core.lower() if core.isascii() else core
                 parts.append((word, core, tail))

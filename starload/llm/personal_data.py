@@ -29,7 +29,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
 #: Candidate forms: long unbroken strings with a digit, local phone numbers, spelled-out addresses.
-LONG = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}")
+LONG = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
 SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]{1,63})+")
 
@@ -54,7 +54,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the plain forms; matches that fail their check are dropped without a retry."""
     found = [(0, *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
     if DIGIT.search(text):
-        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in m.group().split(".")))]
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 13 and 13 <= len(d := _digits(m.group())) <= 19 and luhn(d):
                 found.append((2, *m.span()))
@@ -67,7 +67,7 @@ def candidates(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[tuple
     """Further spans that may be personal data, each with its votes and features."""
     found = [(0, m) for m in SPELLED_EMAIL.finditer(text)] if "at)" in text or "at]" in text else []
     if DIGIT.search(text):
-        found += [(3, m) for m in LOCAL_PHONE.finditer(text)] + [(4, m) for m in LONG.finditer(text)]
+        found += [(3, m) for m in LOCAL_PHONE.finditer(text)] + [(4, m) for m in LONG.finditer(text) if DIGIT.search(m.group())]
     out = []
     for kind, m in found:
         start, end = m.span()
