@@ -14,14 +14,15 @@ from starload.llm.mixing import mixed_documents
 from starload.llm.packing import pack_documents
 from starload.llm.queries import vocabulary_file
 from starload.llm.shingle_join import drop_near_duplicates
-from starload.llm.toxicity import THRESHOLD, labelled_texts, score_toxicity
+from starload.llm.toxicity import THRESHOLD, score_toxicity
 from starload.session import new_work_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents scored below the threshold, by a network trained on the labelled ones."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    return score_toxicity(docs, labelled_texts(docs, labels)).where(F.col("_score") < THRESHOLD).drop("_score")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return score_toxicity(rows, labels).where(F.col("_score") < THRESHOLD).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
