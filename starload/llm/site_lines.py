@@ -19,6 +19,8 @@ MIN_PAGES = 2
 
 HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
 BREAKS = r"(?i)</?(?:p|div|li|ul|ol|nav|h[1-6]|br|hr|tr|table|article|section|header|footer|aside|main|title|head|body|blockquote|pre)\b[^>]*>"
+#: White space other than a single space.
+WHITE = r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]"
 ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
 
 
@@ -33,7 +35,7 @@ def text_lines(html: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(text, BREAKS, "\n"), r"<[^>]*>", "")
     for name, char in ENTITIES:
         text = F.replace(text, F.lit(name), F.lit(char))
-    lines = F.split(F.regexp_replace(text, r"[ \t\r\f\x0B]+", " "), "\n")
+    lines = F.split(F.regexp_replace(text, WHITE, " "), "\n")
     return F.filter(F.transform(lines, lambda x: F.trim(x)), lambda x: x != "")
 
 
