@@ -15,7 +15,7 @@ from .functions.dates import BATCH_EPOCH
 from .operators import keys as K
 from .operators import synth
 from .operators.latest import current_image
-from .plans import arrivals, customer, customer_history, demand, inventory, location, product, quality, sales, store, warehouse, web
+from .plans import arrivals, customer, customer_history, delivery, demand, fact_history, inventory, location, people, product, quality, sales, store, warehouse, web
 from .plans import date_dimension as calendar_plan
 from .plans.daily import DailyWarehouse, merge_versions, product_table
 from .plans.fact_history import loyalty_owners, sales_restatements
@@ -350,7 +350,33 @@ def _inventory_drop(spark, root):
 
 
 def ingest_inventory_csv(spark: SparkSession, root: str) -> DataFrame:
-    return inventory.ingest_inventory(_inventory_drop(spark, root))
+    """Land the drop: events staged by file date, rejected records apart; return all records."""
+    return inventory.land_inventory(_inventory_drop(spark, root), new_work_dir(spark, "inventory-landing"))
+
+
+def _inventory_events(spark, root):
+    return inventory.current_events(inventory.ingest_inventory(_inventory_drop(spark, root)))
+
+
+def inventory_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stock per warehouse and product after every day that moved it."""
+    return inventory.inventory_balance_history(_inventory_events(spark, root))
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What to reorder, from four weeks of sales and the stock on hand."""
+    sold, stock = demand.daily_demand(_fact(spark, root)), inventory.inventory_on_hand(_inventory_events(spark, root))
+    return demand.replenishment_plan(_product_dim(spark, root), stock, sold, build_date_dimension(spark, root))
+
+
+def match_shipments_to_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Which order lines were delivered, and when each was complete."""
+    return delivery.match_shipments(read_source(spark, root, ORDER1), read_source(spark, root, ORDER_LINE_ITEM), _inventory_events(spark, root))
+
+
+def link_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind each customer account."""
+    return people.link_duplicate_customers(_dimension(spark, root))
 
 
 def inventory_on_hand(spark: SparkSession, root: str) -> DataFrame:
@@ -636,3 +662,8 @@ def build_location_dimension(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "location-links")
     location.location_links(_store_dim(spark, root), _dimension(spark, root)).write.parquet(path)
     return location.location_dimension(spark.read.parquet(path))
+
+
+def link_sales_to_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale with its customer's and product's version on the day of sale."""
+    return fact_history.link_sales_to_versions(_fact(spark, root), scd2_customer_history(spark, root), product_category_history(spark, root))

@@ -40,6 +40,7 @@ def reference_sql(name: str) -> str:
     lines = bodies[name].splitlines()
     comments = [line for line in lines if line.startswith("--")]
     body = "\n".join(line for line in lines if not line.startswith("--")).lstrip()
-    if body[:5].upper() == "WITH ":
-        return "\n".join(comments) + f"\nWITH {ctes},\n{body[5:]}"
+    for opening in ("WITH RECURSIVE ", "WITH "):
+        if body.upper().startswith(opening):
+            return "\n".join(comments) + f"\n{opening}{ctes},\n{body[len(opening):]}"
     return "\n".join(comments) + f"\nWITH {ctes}\n{body}"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import batch_day, month_of
+from ..functions.dates import BATCH_EPOCH, batch_day, date_of_key, month_of
 from ..functions.money import MONEY
 from ..operators.keys import first_batch
 from ..operators.latest import latest_in_batch
@@ -137,3 +137,24 @@ def sales_restatements(orders: DataFrame, lines: DataFrame, store_sales: DataFra
     )
     closed = F.col("sales_month") < month_of(batch_day(F.col("batch_id")))
     return changes.where("lines_change <> 0 OR quantity_change <> 0 OR amount_change <> 0").withColumn("is_closed_month", closed)
+
+
+def link_sales_to_versions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every fact row with the versions of its customer and product on the day of sale.
+
+    ``customers`` and ``products`` are histories with ``version, valid_from_batch``.  A sale before a key's first version takes the first.
+    """
+    day = F.datediff(date_of_key(F.col("date_key")), F.lit(BATCH_EPOCH).cast("date")) + 1
+    # As batch numbers; no sale is before batch 0, where each first version begins.
+    when = F.greatest(F.coalesce(day, F.lit(0)), F.lit(0)).cast("bigint")
+    rows = fact.select("channel", "source_id", "customer_key", "product_key", "date_key", when.alias("since"), (when + 1).alias("until"))
+    for versions, key, kind, value in ((customers, "customer_key", "customer", "shipping_state"), (products, "product_id", "product", "product_category")):
+        begin = F.when(F.col("version") == 1, F.lit(0)).otherwise(F.col("valid_from_batch")).cast("bigint")
+        dated = versions.select(key, begin.alias("batch_id"), "version", value)
+        # Rows without a key, such as most store sales, match nothing and need no shuffle by it.
+        keyed = rows.where(F.col(f"{kind}_key") != S.UNKNOWN_KEY)
+        found = joined_during(keyed, F.col(f"{kind}_key"), dated, key, "_version", ["version", value])
+        rows = found.unionByName(rows.where(F.col(f"{kind}_key") == S.UNKNOWN_KEY), allowMissingColumns=True)
+        dated_sale = F.col("date_key").isNotNull()
+        rows = rows.withColumns({f"{kind}_version": F.when(dated_sale, F.col("_version")["version"]), value: F.when(dated_sale, F.col("_version")[value])}).drop("_version")
+    return rows.select("channel", "source_id", "customer_key", "customer_version", "shipping_state", "product_key", "product_version", "product_category")

@@ -117,6 +117,15 @@ class VersionedTable:
         if self.compact_every and len(since_base) + 1 >= self.compact_every:
             self.compact()
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit rows whose keys are all new; an existing or repeated key is an error."""
+        keys = rows.select(*self.keys)
+        known = self.snapshot().select(*self.keys).distinct()
+        taken = keys.unionByName(known).groupBy(*self.keys).count().where("count > 1").take(5)
+        if taken:
+            raise ValueError(f"keys exist already: {[tuple(r)[:-1] for r in taken]}")
+        self.commit(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+
     @staticmethod
     def _latest_base_seq(records: list[dict]) -> int:
         return max([r["seq"] for r in records if r.get("base")], default=0)

@@ -3,7 +3,7 @@
 ``extract_batches`` writes every batch of a source table in one job,
 partitioned by ``batch_id`` with dynamic partition overwrite, so a batch that
 is extracted again replaces its directory and leaves the others alone.
-Batches without rows get an empty directory; read with the declared schema
+Batches without rows get a directory with a mark; read with the declared schema
 (as every stage read is) it yields an empty, typed DataFrame.
 """
 
@@ -65,14 +65,23 @@ def extract_batches(
             # A batch that had rows and now has none: let Spark replace it.
             spark.createDataFrame([], payload_schema).coalesce(1).write.mode("overwrite").parquet(target)
         else:
-            fs.mkdirs(spark, target)
+            # Object stores keep no bare folders.
+            fs.write_text_atomically(spark, f"{target}/_empty", "")
 
 
 def read_batches(spark: SparkSession, spec: TableSpec, stage: str, batches: Iterable[int] | None = None) -> DataFrame:
-    """Read staged batches with the declared schema (partition pruning on ``batch_id``)."""
+    """Read staged batches with the declared schema (partition pruning on ``batch_id``).
+
+    Asking for a batch that was never staged is an error.
+    """
+    if batches is not None:
+        batches = sorted(set(int(b) for b in batches))
+        missing = sorted(set(batches) - set(staged_batches(spark, spec, stage)))
+        if missing:
+            raise ValueError(f"{spec.name}: batches {missing} are not staged")
     df = spark.read.schema(spec.schema).option("basePath", f"{stage}/{spec.name}").parquet(f"{stage}/{spec.name}")
     if batches is not None:
-        df = df.where(F.col(spec.batch_column).isin(sorted(set(int(b) for b in batches))))
+        df = df.where(F.col(spec.batch_column).isin(batches))
     return conform(df, spec)
 
 
