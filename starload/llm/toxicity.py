@@ -32,7 +32,7 @@ GRAM = 5
 GRAM_HASHES = 1 << 20
 FOLDS = 3
 THRESHOLD = 0.3
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 
 _SPACES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
@@ -61,16 +61,16 @@ class WordInputs(dict):
 
     def __init__(self, by_word: dict[bytes, float], by_gram: array):
         super().__init__()
-        self._by_word, self._by_gram, self.rows = by_word, by_gram, [(0.0, 0.0, 0.0, 0.0)]
+        self._by_word, self._by_gram, self._rows = by_word, by_gram, array("f", [0.0] * 4)
 
     def __missing__(self, word: bytes) -> int:
         lean = [self._by_gram[g] for g in grams(word)]
-        self.rows.append((self._by_word.get(word, 0.0), max(lean), sum(lean) / len(lean), min(len(word), 20) / 20))
-        self[word] = number = len(self.rows) - 1
+        self._rows.extend((self._by_word.get(word, 0.0), max(lean), sum(lean) / len(lean), min(len(word), 20) / 20))
+        self[word] = number = len(self._rows) // 4 - 1
         return number
 
     def table(self) -> np.ndarray:
-        return np.array(self.rows, "f4")
+        return np.array(self._rows, "f4").reshape(-1, 4)
 
 
 def windows_of(numbers: np.ndarray) -> np.ndarray:
