@@ -41,7 +41,7 @@ HASHED_BYTES = 1_000_000
 #: Points under one node of the tree; meetings of more sets start with one of them.
 FANOUT = 32
 #: Points that one task joins, about.
-TASK_POINTS = 100_000
+TASK_POINTS = 25_000
 
 
 def shingle_sets(texts: list[bytes], shingle: int) -> Iterator[np.ndarray]:
