@@ -9,9 +9,9 @@ into the entries it finds there and returns one row per distinct text.
 
 from __future__ import annotations
 
-import hashlib
 from array import array
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -108,11 +108,8 @@ class CuckooIndex:
 def with_digests(docs: DataFrame) -> DataFrame:
     """Add ``_digest``, the SHA-256 of the text with A-Z lower-cased; a NULL text counts as empty."""
 
-    @F.pandas_udf("binary")
-    def digest(texts: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256((t or b"").lower()).digest() for t in texts])
-
-    return docs.withColumn("_digest", digest(F.col("text").cast("binary")))
+    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    return docs.withColumn("_digest", F.unhex(F.sha2(lowered.cast("binary"), 256)))
 
 
 def distinct_texts(hashed: DataFrame) -> DataFrame:
