@@ -26,7 +26,7 @@ SEQUENCE = 2048
 END_ID = 1
 #: Documents per packing bucket; a bucket leaves a few unfilled sequences at its end.
 BUCKET_DOCS = 6000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 690_000
 JOINED_WORDS = 1000
 #: ASCII punctuation but for the apostrophe, which the vocabulary joins with some letters.
 MARKS = string.punctuation.replace("'", "")
