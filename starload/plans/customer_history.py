@@ -164,7 +164,3 @@ def loyalty_match_report(current_sales: DataFrame, owners: DataFrame) -> DataFra
             F.countDistinct(F.when(F.col("status") == "matched", F.col("owner_key"))).alias("customers"),
         )
     )
-
-
-def changed_keys_per_batch(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    return changed_keys(customers, addresses)

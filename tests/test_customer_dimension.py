@@ -97,8 +97,8 @@ def _addr(cid, aid, batch, day, text, kind="S"):
     )
 
 
-BILL = "First Middle Last\n123 Snickersnack Lane\nBrooklyn, NY 11229"
-SHIP = "First Middle Last\n15 Jones Boulevard\nFair Lawn,NJ 07410"
+BILL = "Ada Lind Nowak\n48 Heron Street\nTarnfield, NY 30417"
+SHIP = "Ada Lind Nowak\n7 Mill Row\nEast Corby,NJ 08155"
 
 
 def test_patch_transitions_and_address_only_change(spark):
@@ -113,7 +113,7 @@ def test_patch_transitions_and_address_only_change(spark):
     ]
     addresses = [
         _addr(45, 1, 1, 1, BILL, "B"),
-        _addr(46, 2, 3, 3, SHIP.replace("07410", "54322_UPD")),
+        _addr(46, 2, 3, 3, SHIP.replace("08155", "54322_UPD")),
         _addr(46, 3, 3, 2, "two\nlines"),  # malformed and older: ignored
         _addr(99, 4, 2, 2, SHIP),  # a customer never sent: quarantined
     ]
@@ -124,11 +124,11 @@ def test_patch_transitions_and_address_only_change(spark):
     assert a["is_active"] is True and a["email"] == "new@x"
     assert a["activation_date"] == dt.date(2024, 3, 4)
     assert a["deactivation_date"] == dt.date(2099, 12, 31)
-    assert a["billing_city"] == "Brooklyn" and a["shipping_city"] == "N/A"
+    assert a["billing_city"] == "Tarnfield" and a["shipping_city"] == "N/A"
     assert a["user_id"] == "user"
     assert b["referral_type"] == "Affiliate Marketing"
     assert b["is_active"] is True and b["deactivation_date"] == dt.date(2099, 12, 31)
-    assert b["shipping_zip"] == "54322_UPD" and b["shipping_city"] == "Fair Lawn"
+    assert b["shipping_zip"] == "54322_UPD" and b["shipping_city"] == "East Corby"
     assert b["billing_name"] == "N/A"
     assert b["last_update_date"] == dt.date(2024, 3, 3)
 
