@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_of
 from ..functions.text import address_is_valid
-from ..operators.keys import changed_keys, existing_keys, new_keys
+from ..operators.keys import existing_keys, new_keys
 from ..specs import ADDRESS_ROLES, CUSTOMER_DIM_SCHEMA
 from .customer import assemble_changes, to_dimension
 
