@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload import jobs
-from starload.plans.demand import forecast_demand
+from starload.plans.demand import forecast_demand, replenishment_plan
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +49,14 @@ def test_every_place_has_one_link(spark, small):
     rows = dim.collect()
     assert len({(r["city"], r["state"], r["zip"]) for r in rows}) == len(rows)
     assert all(r["city"] == r["city"].strip().upper() for r in rows)
+
+
+def test_reorder_what_sold_more_than_is_on_hand(spark):
+    day = dt.date(2024, 5, 31)
+    offer = "product_id long, product_discontinued boolean, product_no_longer_offered boolean, product_preferred_supplier_id long, supplier_name string, supplier_is_active boolean"
+    products = spark.createDataFrame([(1, None, False, 7, "A", True), (2, True, False, 7, "A", True), (3, False, None, 9, None, None), (4, False, False, 7, "A", True)], offer)
+    stock = spark.createDataFrame([(1, 1, 4), (2, 1, 2), (1, 4, 50)], "inventory_warehouse_id long, inventory_product_id long, on_hand long")
+    # The first sale of product 1 is a day too old to count.
+    sold = spark.createDataFrame([(1, day - dt.timedelta(28), 100), (1, day - dt.timedelta(27), 5), (1, day, 5), (2, day, 9), (3, day, 2), (4, day, 50)], "product_id long, sale_date date, units long")
+    rows = replenishment_plan(products, stock, sold, spark.createDataFrame([(day,)], "calendar_date date")).collect()
+    assert sorted((r["product_id"], r["supplier_id"], r["on_hand"], r["units_sold"], r["order_quantity"]) for r in rows) == [(1, 7, 6, 10, 4), (3, 9, 0, 2, 2)]
