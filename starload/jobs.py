@@ -18,8 +18,11 @@ from .operators.latest import current_image
 from .plans import arrivals, customer, customer_history, delivery, demand, fact_history, inventory, location, people, product, quality, sales, store, warehouse, web
 from .plans import date_dimension as calendar_plan
 from .plans.daily import DailyWarehouse, merge_versions, product_table
+from .plans.daily_changes import generate_day
 from .plans.fact_history import loyalty_owners, sales_restatements
 from .plans.fact_table import SalesFactTable
+from .plans.held_rows import hold_rows
+from .plans.purchase_chance import purchase_chances
 from .session import new_work_dir, read_source
 from .sources.stage import extract_batches, read_batches
 from .streaming import ecom as ecom_stream
@@ -286,6 +289,11 @@ def quarantine_source_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantine_report(written)
 
 
+def release_held_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Store every row under the batch by which all it names has arrived; report the rows that waited."""
+    return hold_rows({name: df for name, (_, df) in _all_sources(spark, root).items()}, new_work_dir(spark, "held"))
+
+
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_row_report(_all_sources(spark, root))
 
@@ -369,6 +377,12 @@ def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
     return demand.replenishment_plan(_product_dim(spark, root), stock, sold, build_date_dimension(spark, root))
 
 
+def predict_customer_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each customer is to buy in the next four weeks, with a trial on the last four."""
+    dim = _dimension(spark, root)
+    return purchase_chances(dim, _fact(spark, root, dim))
+
+
 def match_shipments_to_orders(spark: SparkSession, root: str) -> DataFrame:
     """Which order lines were delivered, and when each was complete."""
     return delivery.match_shipments(read_source(spark, root, ORDER1), read_source(spark, root, ORDER_LINE_ITEM), _inventory_events(spark, root))
@@ -459,6 +473,12 @@ def mutate_sample(spark: SparkSession, root: str, n: int = 1000, seed: int = 3)
     ).select(*ECOM_CUSTOMER.columns)
 
 
+def generate_daily_changes(spark: SparkSession, root: str, seed: int = 3) -> DataFrame:
+    """Stage a generated next day of changes to all source tables; report each changed row."""
+    sources = {name: df for name, (_, df) in _all_sources(spark, root).items()}
+    return generate_day(sources, new_work_dir(spark, "generated-day"), GENERATED_AT, seed)
+
+
 # --- stored loads -----------------------------------------------------------------------------
 
 RESUME_STOP_AFTER = 60

@@ -102,3 +102,13 @@ def sample_keys(keys: DataFrame, key: str, n: int, seed: int) -> DataFrame:
         .limit(n)
         .drop("_h")
     )
+
+
+def sample_many(keys: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """As ``sample_keys``, for an ``n`` that grows with the table: hashes are ranked in ranges, not in one task.
+
+    The hash gives different keys different values, so no two keys share a rank.
+    """
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    hashed = keys.select(key).distinct().select(key, (h < 0).alias("_g"), h.bitwiseAND(F.lit(2**63 - 1)).alias("_h"))
+    return dense_sequence(hashed, "_g", "_h", out="_rank").where(F.col("_rank") <= n).select(key)
