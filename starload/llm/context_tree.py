@@ -11,13 +11,13 @@ A byte with its context is a number, and each different one is scored once.
 The contexts that end in the same three bytes form a subtree that one task
 builds and asks, so no machine holds the whole tree.  Only its top, contexts
 of up to two bytes, goes to every task: the alphabet bounds it, not the corpus.
+Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import by_bucket, text_blocks, written_once
+from .word_hashes import word_hashes
 
 DEPTH = 6
 #: Bytes of context that the contexts of a subtree share.
@@ -41,6 +42,17 @@ _COUNTED = "part int, bucket int, grams binary, met binary, tokens long, words l
 _SUMS = "bit int, key long, zeros double, ones double, coded double"
 
 
+def _running(texts: Iterable[bytes]) -> list[bytes]:
+    """Each text as its lower-cased words and an end, a space between them."""
+    return [b" ".join([*t.lower().split(), END]) for t in texts]
+
+
+def _words(texts: list[bytes]) -> np.ndarray:
+    """The words of running texts in a row, as 64-bit hashes; 0 stands for the end of a text."""
+    hashes, sizes = word_hashes(texts)
+    return np.insert(hashes.view("i8"), np.cumsum(sizes), 0)
+
+
 def _grams(texts: list[bytes]) -> np.ndarray:
     """Every byte of the texts below the 6 bytes before it, the nearest on top; zeros stand before a text."""
     data = np.frombuffer(b"".join(chain.from_iterable((bytes(DEPTH), t) for t in texts)), "u1")
@@ -68,8 +80,8 @@ def _summed(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np
     return found, np.bincount(where, np.concatenate(n), len(found)).astype("i8")
 
 
-def _counted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    found = [np.unique(_grams(piece), return_counts=True) for piece in _pieces(texts)]
+def _counted(texts: list[bytes], keys_of: Callable[[list[bytes]], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found = [np.unique(keys_of(piece), return_counts=True) for piece in _pieces(texts)]
     return _summed([keys for keys, _ in found], [n for _, n in found])
 
 
@@ -77,13 +89,26 @@ def _dealt(keys: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
     return list(by_bucket(keys.astype("u8") * np.uint64(0x9E3779B97F4A7C15), buckets))
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Differences of whole numbers, compressed with bytes of equal weight together."""
-    return zlib.compress(np.diff(numbers, prepend=0).astype("<i8").view("u1").reshape(-1, 8).T.tobytes(), 1)
+def _by_subtree(grams: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
+    return _dealt(grams >> (8 * (DEPTH + 1 - SHARED)), parts)
+
+
+def _deflated(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with bytes of equal weight together."""
+    return zlib.compress(numbers.astype("<i8").view("u1").reshape(-1, 8).T.tobytes(), 1)
+
+
+def _inflated(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), "u1").reshape(8, -1).T).view("<i8").ravel()
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys by their differences."""
+    return _deflated(np.diff(keys, prepend=0))
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(zlib.decompress(data), "u1").reshape(8, -1).T).view("<i8").ravel())
+    return np.cumsum(_inflated(data))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -142,7 +167,12 @@ def _subtree(grams: np.ndarray, met: np.ndarray, bit: int) -> tuple[Nodes, np.nd
 
 
 def _together(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([*map(_unpacked, rows["grams"])]), np.concatenate([*map(_unpacked, rows["met"])])
+    return np.concatenate([*map(_unpacked, rows["grams"])]), np.concatenate([*map(_inflated, rows["met"])])
+
+
+def _merged(rows: pd.DataFrame, keys: str, n: str) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys that all blocks sent, and how often training texts hold each."""
+    return _summed([*map(_unpacked, rows[keys])], [*map(_inflated, rows[n])])
 
 
 def _top(counted: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -172,48 +202,24 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
     """
     texts, buckets = text_blocks(docs.withColumn("text", F.coalesce("text", F.lit(""))), block_bytes, held_out=held_out)
 
-    def tokens(rows: pd.DataFrame) -> list[list[bytes]]:
-        return [[*t.lower().split(), END] for t in rows["text"]]
-
-    def routes(words: list[bytes]) -> list[tuple[int, np.ndarray]]:
-        bucket = np.fromiter(map(zlib.crc32, words), "i8", len(words)) % buckets
-        order = np.argsort(bucket, kind="stable")
-        return [(int(bucket[p[0]]), p) for p in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(p)]
-
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        seen, held = tokens(rows), rows["held_out"].tolist()
-        learned = Counter(chain.from_iterable(t for t, h in zip(seen, held, strict=True) if not h))
-        words = sorted(set(chain.from_iterable(seen)))
-        counts = np.fromiter(map(learned.__getitem__, words), "<i8", len(words))
-        named = np.array(words, object)
-        known, n = _counted([b" ".join(t) for t, h in zip(seen, held, strict=True) if not h])
-        other, m = _counted([b" ".join(t) for t, h in zip(seen, held, strict=True) if h])
-        grams, met = _summed([known, other], [n, 0 * m])
-        # END holds the separator's role nowhere else: words are joined by spaces.
-        out = {b: [b" ".join(named[at]), counts[at].tobytes()] for b, at in routes(words)}
-        asked = {b: [_packed(grams[at]), _packed(met[at])] for b, at in _dealt(grams, buckets)}
-        none = _packed(grams[:0])
-        rows_out = [(b, int(rows["block"].iloc[0]), *out.get(b, (b"", b"")), *asked.get(b, (none, none))) for b in sorted({*out, *asked})]
-        return pd.DataFrame(rows_out, columns=["bucket", "block", "words", "counts", "grams", "met"])
-
-    def split(words: bytes) -> list[bytes]:
-        return words.split(b" ") if words else []
-
-    def vocabulary(rows: pd.DataFrame) -> Counter:
-        total: Counter = Counter()
-        for words, counts in zip(rows["words"], rows["counts"], strict=True):
-            for word, n in zip(split(words), np.frombuffer(counts, "<i8").tolist(), strict=True):
-                if n:
-                    total[word] += n
-        return total
+        running, held, none = _running(rows["text"]), rows["held_out"].tolist(), _packed(np.zeros(0, "i8"))
+        sent: dict[int, dict[str, bytes]] = {}
+        for keys_name, n_name, keys_of in (("words", "counts", _words), ("grams", "met", _grams)):
+            known, n = _counted([t for t, h in zip(running, held, strict=True) if not h], keys_of)
+            other, m = _counted([t for t, h in zip(running, held, strict=True) if h], keys_of)
+            keys, n = _summed([known, other], [n, 0 * m])
+            for bucket, at in _dealt(keys, buckets):
+                sent.setdefault(bucket, {}).update({keys_name: _packed(keys[at]), n_name: _deflated(n[at])})
+        block, names = int(rows["block"].iloc[0]), ("words", "counts", "grams", "met")
+        return pd.DataFrame([(b, block, *[row.get(c, none) for c in names]) for b, row in sent.items()], columns=["bucket", "block", *names])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         """The bucket's different grams, dealt out by subtree, and its numbers of tokens and of words."""
-        total = vocabulary(rows)
-        grams, met = _summed([*map(_unpacked, rows["grams"])], [*map(_unpacked, rows["met"])])
+        (_, n), (grams, met) = _merged(rows, "words", "counts"), _merged(rows, "grams", "met")
         bucket, none = int(rows["bucket"].iloc[0]), _packed(grams[:0])
-        found = [(part, bucket, _packed(grams[at]), _packed(met[at]), 0, 0) for part, at in _dealt(grams >> (8 * (DEPTH + 1 - SHARED)), buckets)]
-        return pd.DataFrame([*found, (0, bucket, none, none, sum(total.values()), len(total))], columns=["part", "bucket", "grams", "met", "tokens", "words"])
+        found = [(part, bucket, _packed(grams[at]), _deflated(met[at]), 0, 0) for part, at in _by_subtree(grams, buckets)]
+        return pd.DataFrame([*found, (0, bucket, none, none, n.sum(), np.count_nonzero(n))], columns=["part", "bucket", "grams", "met", "tokens", "words"])
 
     requests = written_once(texts.groupBy("block").applyInPandas(ask, _ASKED))
     counted = written_once(requests.groupBy("bucket").applyInPandas(count, _COUNTED))
@@ -228,19 +234,21 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
             nodes, node, value = _subtree(grams, met, bit)
             one = nodes.mixed(state[:, np.searchsorted(keys, nodes.sums[0])])[2][node]
             total += np.log10(np.where(value == 1, one, 1 - one))
-        ends = np.cumsum([len(_unpacked(g)) for g in rows["grams"]])
-        return rows[["bucket", "grams"]].assign(scores=[x.astype("<f4").tobytes() for x in np.split(total, ends[:-1])])
+        ends = np.cumsum([len(_inflated(g)) for g in rows["grams"]])
+        return rows[["bucket", "part"]].assign(scores=[x.astype("<f4").tobytes() for x in np.split(total, ends[:-1])])
 
     def answer(rows: pd.DataFrame, weighed: pd.DataFrame) -> pd.DataFrame:
-        total = vocabulary(rows)
-        grams = np.concatenate([np.zeros(0, "i8"), *map(_unpacked, weighed["grams"])])
-        order = np.argsort(grams)
-        grams, scores = grams[order], np.frombuffer(b"".join(weighed["scores"]), "<f4")[order]
+        (words, n), (grams, _) = _merged(rows, "words", "counts"), _merged(rows, "grams", "met")
+        # A part may also come without any gram, next to the row that has them.
+        told = {part: s for part, s in zip(weighed["part"], weighed["scores"], strict=True) if s}
+        scores = np.zeros(len(grams), "<f4")
+        for part, at in _by_subtree(grams, buckets):
+            scores[at] = np.frombuffer(told[part], "<f4")
         return pd.DataFrame(
             {
                 "bucket": rows["bucket"],
                 "block": rows["block"],
-                "counts": [np.fromiter((total.get(w, 0) for w in split(words)), "<i8").tobytes() for words in rows["words"]],
+                "counts": [_deflated(n[np.searchsorted(words, _unpacked(asked))]) for asked in rows["words"]],
                 "scores": [scores[np.searchsorted(grams, _unpacked(asked))].tobytes() for asked in rows["grams"]],
             }
         )
@@ -249,33 +257,35 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
         columns = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"]
         if rows.empty:
             return pd.DataFrame([], columns=columns)
-        seen = tokens(rows)
-        words = sorted(set(chain.from_iterable(seen)))
-        told = {b: (c, s) for b, c, s in zip(replies["bucket"], replies["counts"], replies["scores"], strict=True)}
-        counts = np.zeros(len(words), "i8")
-        for bucket, at in routes(words):
-            counts[at] = np.frombuffer(told[bucket][0], "<i8")
-        number = dict(zip(words, range(len(words)), strict=True))
-        sizes = np.fromiter(map(len, seen), "i8", len(seen))
-        at = np.fromiter(map(number.__getitem__, chain.from_iterable(seen)), "i8", int(sizes.sum()))
-        base = np.log10((counts + 1) / (n_train + n_words + 1))
-        begins = np.cumsum(sizes) - sizes
-        running = [b" ".join(t) for t in seen]
-        grams, _ = _counted(running)
-        scores = np.zeros(len(grams))
-        for bucket, asked in _dealt(grams, buckets):
-            scores[asked] = np.frombuffer(told[bucket][1], "<f4")
-        place, total = pd.Index(grams), []
+        running = _running(rows["text"])
+
+        def told(name: str, keys_of: Callable[[list[bytes]], np.ndarray], read: Callable[[bytes], np.ndarray]) -> tuple[pd.Index, np.ndarray]:
+            """All different keys of the block, and what their buckets answered."""
+            keys, _ = _counted(running, keys_of)
+            replied, found = dict(zip(replies["bucket"], replies[name], strict=True)), np.zeros(len(keys))
+            for bucket, at in _dealt(keys, buckets):
+                found[at] = read(replied[bucket])
+            return pd.Index(keys), found
+
+        words, counts = told("counts", _words, _inflated)
+        grams, scores = told("scores", _grams, lambda data: np.frombuffer(data, "<f4"))
+        base, found = np.log10((counts + 1) / (n_train + n_words + 1)), []
         for piece in _pieces(running):
-            ends = np.cumsum([*map(len, piece)])
-            total.append(np.add.reduceat(scores[place.get_indexer(_grams(piece))], np.concatenate([[0], ends[:-1]])))
-        total = np.concatenate(total)
+            at = words.get_indexer(_words(piece))
+            # A running text has a space after each word, and then its end.
+            sizes = np.array([t.count(b" ") + 1 for t in piece])
+            begins, starts = np.cumsum(sizes) - sizes, np.cumsum([0, *map(len, piece[:-1])])
+            total = np.add.reduceat(scores[grams.get_indexer(_grams(piece))], starts)
+            found.append((sizes, np.add.reduceat((counts[at] > 0).astype("i8"), begins), np.add.reduceat(base[at], begins), total))
+        sizes, known, plain, total = map(np.concatenate, zip(*found, strict=True))
         coded = np.array([*map(len, running)])
-        found = [rows["doc_id"], rows["held_out"], sizes, np.add.reduceat((counts[at] > 0).astype("i8"), begins), np.add.reduceat(base[at], begins), total, -total / np.log10(2) / coded]
-        return pd.DataFrame(dict(zip(columns, found, strict=True)))
+        values = [rows["doc_id"], rows["held_out"], sizes, known, plain, total, -total / np.log10(2) / coded]
+        return pd.DataFrame(dict(zip(columns, values, strict=True)))
 
-    weighed = counted.groupBy("part").applyInPandas(weigh, "bucket int, grams binary, scores binary")
+    weighed = counted.groupBy("part").applyInPandas(weigh, "bucket int, part int, scores binary")
     replies = requests.groupBy("bucket").cogroup(weighed.groupBy("bucket")).applyInPandas(answer, "bucket int, block int, counts binary, scores binary")
+    # Dealt out as the texts are, so that these need not move again.
+    replies = replies.repartition(buckets, "block")
     schema = "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     scored = texts.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(score, schema)
     return scored.withColumn("train_tokens", F.lit(n_train).cast("long")).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
