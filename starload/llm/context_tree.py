@@ -65,10 +65,25 @@ def _grams(texts: list[bytes]) -> np.ndarray:
     return grams[inside]
 
 
-def _pieces(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The texts in order, in lists of a few megabytes."""
-    piece = np.cumsum(np.fromiter(map(len, texts), "i8", len(texts))) // PIECE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+def _gram_sums(texts: list[bytes], grams: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The sum of the scores of each text's grams, for at most 256 texts.
+
+    A gram leaves one byte free for the number of its text.  Sorted so, equal
+    grams lie together and each different one is looked up once.
+    """
+    number = np.repeat(np.arange(len(texts), dtype="u8"), [*map(len, texts)])
+    keys = np.sort(_grams(texts).view("u8") << np.uint64(8) | number)
+    own = (keys >> np.uint64(8)).view("i8")
+    first = np.diff(own, prepend=-1) != 0
+    values = scores[np.searchsorted(grams, own[first])][np.cumsum(first) - 1]
+    return np.bincount((keys & np.uint64(255)).view("i8"), values, len(texts))
+
+
+def _pieces(texts: list[bytes], most: int = 1 << 62) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of a few megabytes and at most so many texts."""
+    size = np.cumsum(np.fromiter(map(len, texts), "i8", len(texts))) // PIECE_BYTES
+    cut = (np.diff(size) > 0) | (np.arange(1, len(texts)) % most == 0) if texts else np.zeros(0, bool)
+    cuts = [0, *(np.flatnonzero(cut) + 1).tolist(), len(texts)]
     return (texts[a:b] for a, b in zip(cuts, cuts[1:], strict=False) if a < b)
 
 
@@ -259,24 +274,24 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
             return pd.DataFrame([], columns=columns)
         running = _running(rows["text"])
 
-        def told(name: str, keys_of: Callable[[list[bytes]], np.ndarray], read: Callable[[bytes], np.ndarray]) -> tuple[pd.Index, np.ndarray]:
+        def told(name: str, keys_of: Callable[[list[bytes]], np.ndarray], read: Callable[[bytes], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             """All different keys of the block, and what their buckets answered."""
-            keys, _ = _counted(running, keys_of)
+            keys = np.unique(np.concatenate([np.unique(keys_of(piece)) for piece in _pieces(running)]))
             replied, found = dict(zip(replies["bucket"], replies[name], strict=True)), np.zeros(len(keys))
             for bucket, at in _dealt(keys, buckets):
                 found[at] = read(replied[bucket])
-            return pd.Index(keys), found
+            return keys, found
 
         words, counts = told("counts", _words, _inflated)
         grams, scores = told("scores", _grams, lambda data: np.frombuffer(data, "<f4"))
-        base, found = np.log10((counts + 1) / (n_train + n_words + 1)), []
-        for piece in _pieces(running):
-            at = words.get_indexer(_words(piece))
+        base, place, found = np.log10((counts + 1) / (n_train + n_words + 1)), pd.Index(words), []
+        for piece in _pieces(running, 256):
+            at = place.get_indexer(_words(piece))
             # A running text has a space after each word, and then its end.
             sizes = np.array([t.count(b" ") + 1 for t in piece])
-            begins, starts = np.cumsum(sizes) - sizes, np.cumsum([0, *map(len, piece[:-1])])
-            total = np.add.reduceat(scores[grams.get_indexer(_grams(piece))], starts)
-            found.append((sizes, np.add.reduceat((counts[at] > 0).astype("i8"), begins), np.add.reduceat(base[at], begins), total))
+            begins = np.cumsum(sizes) - sizes
+            known = np.add.reduceat((counts[at] > 0).astype("i8"), begins)
+            found.append((sizes, known, np.add.reduceat(base[at], begins), _gram_sums(piece, grams, scores)))
         sizes, known, plain, total = map(np.concatenate, zip(*found, strict=True))
         coded = np.array([*map(len, running)])
         values = [rows["doc_id"], rows["held_out"], sizes, known, plain, total, -total / np.log10(2) / coded]
