@@ -63,10 +63,18 @@ def by_bucket(keys: np.ndarray, buckets: int) -> Iterable[tuple[int, np.ndarray]
 
 def in_several(parts: list[np.ndarray]) -> list[np.ndarray]:
     """For each array of keys, which of them occur in another array too."""
-    unique = [np.unique(p) for p in parts]
-    found, counts = np.unique(np.concatenate(unique), return_counts=True) if unique else (np.array([], "u8"), np.array([]))
-    shared = found[counts > 1]
-    return [np.isin(p, shared) for p in parts]
+    if not parts:
+        return []
+    sizes = [*map(len, parts)]
+    keys, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), sizes)
+    # One sort for all arrays; equal keys keep the order of their arrays, so the first and last tell whether these differ.
+    order = np.argsort(keys, kind="stable")
+    ranked, owner = keys[order], owner[order]
+    first = np.flatnonzero(np.diff(ranked, prepend=~ranked[:1]) != 0)
+    counts = np.diff(np.append(first, len(keys)))
+    shared = np.empty(len(keys), bool)
+    shared[order] = np.repeat(owner[first] != owner[first + counts - 1], counts)
+    return np.split(shared, np.cumsum(sizes)[:-1])
 
 
 def answered(requests: DataFrame, answer: Callable[[list[bytes]], list[bytes]]) -> DataFrame:

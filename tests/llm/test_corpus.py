@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starload.llm import shingle_join
+from starload.llm.blocks import in_several
 from starload.llm.context_tree import score_texts
 from starload.llm.exact_dedup import CuckooIndex, drop_exact_copies, exact_copies
 from starload.llm.fingerprints import _paragraphs, changed_sections, fingerprint, neighbour_report
@@ -160,6 +162,18 @@ def test_repeated_passages(docs, rows, empty, block_bytes):
     assert drop_repeated_passages(empty).count() == 0
 
 
+def test_keys_of_very_many_blocks_are_compared_at_once():
+    keys = np.random.default_rng(3).permutation(np.repeat(np.arange(300_000, dtype="u8"), 2))
+    parts = np.split(keys, 3000)
+    began = time.process_time()
+    found = in_several(parts)
+    # Time in proportion to the keys is a fraction of a second; to keys times blocks, over a minute.
+    assert time.process_time() - began < 10
+    alone = {k for part in parts for k, n in Counter(part.tolist()).items() if n == 2}
+    assert all(f.tolist() == [k not in alone for k in part.tolist()] for part, f in zip(parts, found, strict=True))
+    assert in_several([]) == [] and [x.tolist() for x in in_several([keys[:0], keys[:0]])] == [[], []]
+
+
 def test_near_duplicates(docs, rows, empty):
     sets = []
     for r in rows:
