@@ -18,8 +18,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-
 #: Bytes of text in a block.
 BLOCK_BYTES = 8_000_000
 
@@ -46,12 +44,6 @@ def in_order(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.sort_values(["doc_id", "text"], kind="stable", na_position="first").reset_index(drop=True)
 
 
-def written_once(df: DataFrame) -> DataFrame:
-    """The same rows, stored in the checkpoint folder all executors share."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def by_bucket(keys: np.ndarray, buckets: int) -> Iterable[tuple[int, np.ndarray]]:
     """Positions of the keys of each bucket that has any; 64-bit keys go by their upper half."""
     bucket = (keys >> np.uint64(32)) % np.uint64(buckets)

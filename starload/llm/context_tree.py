@@ -25,7 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import by_bucket, text_blocks, written_once
+from ..session import written_once
+from .blocks import by_bucket, text_blocks
 from .word_hashes import word_hashes
 
 DEPTH = 6
@@ -199,7 +200,7 @@ def _top(counted: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
         return pd.concat([pd.DataFrame({"bit": bit, "key": k, "zeros": z, "ones": o, "coded": c}) for bit, (k, z, o, c) in enumerate(found)])
 
     added = counted.groupBy("part").applyInPandas(sums, _SUMS).groupBy("bit", "key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "coded")])
-    rows, top = added.toArrow().to_pandas().sort_values(["bit", "key"]), []
+    rows, top = written_once(added).toArrow().to_pandas().sort_values(["bit", "key"]), []
     for bit in range(8):
         keys, *numbers = (rows.loc[rows["bit"] == bit, c].to_numpy() for c in ("key", "zeros", "ones", "coded"))
         nodes = Nodes(bit, SHARED, keys, *numbers)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import written_once
+from ..session import written_once
 
 #: Bytes of text in one trie, about.
 RANGE_BYTES = 32_000_000

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import components
-from .blocks import written_once
+from ..session import written_once
 from .repeated_passages import run_hashes
 from .word_hashes import mixed, word_hashes
 

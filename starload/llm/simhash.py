@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import components
-from .blocks import written_once
+from ..session import written_once
 
 SHINGLE = 3
 MAX_DIFFERENCE = 3

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import written_once
+from ..session import written_once
 
 WINDOW = 64
 STRIDE = 32
