@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     described = written_once(texts.mapInPandas(describe, "doc_id string, n_shingles long, set_key long, rarest array<long>, point binary"))
     slim = described.select("doc_id", "n_shingles", "set_key")
 
-    links = components(_links(texts, described, shingle, percent))
+    links = _groups(texts, described, shingle, percent)
     kind = docs.schema["doc_id"].dataType
     grouped = slim.withColumn("doc_id", F.col("doc_id").cast(kind)).join(links, F.col("set_key") == F.col("node"), "left")
     grouped = grouped.withColumn("group", F.coalesce("root", "set_key")).select("doc_id", "n_shingles", "group")
@@ -200,8 +200,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     return both.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _links(texts: DataFrame, described: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between sets, enough to connect all that any links connect."""
+def _groups(texts: DataFrame, described: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``node, root``: the sets that have links, and one set that stands for all that these connect."""
     by_meeting = Window.partitionBy("meeting")
     held = described.select("set_key", F.explode("rarest").alias("meeting"))
     several = F.min("set_key").over(by_meeting) < F.max("set_key").over(by_meeting)
@@ -221,15 +221,22 @@ def _links(texts: DataFrame, described: DataFrame, shingle: int, percent: int) -
         placed = rows.join(points, F.col("set_key") == F.col("_set")).withColumn("task", F.pmod(F.xxhash64("meeting"), F.lit(tasks)).cast("int"))
         return placed.select("task", "meeting", "set_key", "known", "point").groupBy("task").applyInPandas(join, "a long, b long").distinct()
 
-    links = _verified(pairs(held.withColumn("known", F.col("set_key")), True), texts, described, shingle, percent)
+    known = components(_verified(pairs(held.withColumn("known", F.col("set_key")), True), texts, described, shingle, percent))
     large = held.groupBy(F.col("meeting").alias("_large")).agg(F.count("*").alias("n")).where(F.col("n") > FANOUT)
     if not large.take(1):
-        return links
-    known = components(links)
+        return known
     rest = held.join(large.select("_large"), F.col("meeting") == F.col("_large")).join(known, F.col("set_key") == F.col("node"), "left")
     rest = rest.select("meeting", "set_key", F.coalesce("root", "set_key").alias("known"))
     rest = rest.withColumn("_apart", F.min("known").over(by_meeting) < F.max("known").over(by_meeting)).where("_apart").drop("_apart")
-    return links.unionByName(_verified(pairs(written_once(rest), False), texts, described, shingle, percent))
+    more = _verified(pairs(written_once(rest), False), texts, described, shingle, percent)
+    # Very many of these links may join the same two groups; one between their roots does.
+    roots = known.select(F.col("node").alias("_node"), "root")
+    for end in ("a", "b"):
+        more = more.join(roots, F.col(end) == F.col("_node"), "left").withColumn(end, F.coalesce("root", end)).drop("_node", "root")
+    joined = components(more)
+    alone = joined.join(known, "node", "left_anti")
+    moved = joined.select(F.col("node").alias("_root"), F.col("root").alias("_joined"))
+    return known.join(moved, F.col("root") == F.col("_root"), "left").select("node", F.coalesce("_joined", "root").alias("root")).unionByName(alone)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, described: DataFrame, shingle: int, percent: int) -> DataFrame:

@@ -345,3 +345,22 @@ def test_near_duplicates_of_large_families(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
     assert found == dict(enumerate(group))
+
+
+def test_groups_of_near_duplicates_are_joined_by_their_roots(spark, monkeypatch):
+    calls, found = [], shingle_join.components
+
+    def watched(edges):
+        calls.append(({tuple(e) for e in edges.select("a", "b").collect()}, out := found(edges)))
+        return out
+
+    monkeypatch.setattr(shingle_join, "components", watched)
+    # Made up for the test: a text, and copies with two changed words each that are only near to the text itself.
+    body = [f"w{i}" for i in range(100)]
+    places = [(5 * a + 2, 5 * b + 2) for a in range(20) for b in range(a)][::4]
+    texts = [" ".join(f"{w}x{k}" if i in changed else w for i, w in enumerate(body)) for k, changed in enumerate([*places, ()])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates(docs).collect()} == {0}
+    (_, first), (later, _) = calls
+    inner = {r["node"] for r in first.collect() if r["node"] != r["root"]}
+    assert later and not inner & {node for edge in later for node in edge}
