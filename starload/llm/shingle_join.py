@@ -11,8 +11,11 @@ link, and links are found exactly, in three steps:
     counts bounds the overlap.
 3.  Pairs that pass the bound are compared shingle by shingle.
 
-Where many sets meet, all are first compared with one of them.  That connects most of
-a large group of near copies, and only sets of different groups remain to be compared.
+Many shingles are held by exactly the same sets, which then meet at one of them only.
+All sets that meet are first compared with one of them.  That connects most copies, and
+only sets of different groups remain to be compared.  Where many sets meet, those outside
+the largest group are compared with their likeliest partners in others, and at last with
+all possible ones.  Each step joins groups, so that few pairs remain for the next.
 """
 
 from __future__ import annotations
@@ -38,10 +41,12 @@ GROUPS = 256
 FREQUENCIES = 1 << 14
 #: Bytes of text hashed at once.
 HASHED_BYTES = 1_000_000
-#: Points under one node of the tree; meetings of more sets start with one of them.
+#: Points under one node of the tree; meetings of more sets are searched with it.
 FANOUT = 32
 #: Points that one task joins, about.
 TASK_POINTS = 25_000
+#: With how many of its likeliest partners in other groups a set is compared, step by step; at last with all.
+LIKELIEST = (1, 8, None)
 
 
 def shingle_sets(texts: list[bytes], shingle: int) -> Iterator[np.ndarray]:
@@ -107,34 +112,50 @@ class CountTree:
         return self.order[at]
 
 
-def candidates(meeting: np.ndarray, node: np.ndarray, known: np.ndarray, counts: np.ndarray, first: bool, percent: int) -> np.ndarray:
-    """Pairs of positions that share a meeting and may link; at first, large meetings compare all with one set.
+def likeliest(tree: CountTree, counts: np.ndarray, known: np.ndarray, most: int | None, percent: int) -> np.ndarray:
+    """Pairs of positions in different known groups that may link; of each set outside the largest group, ``most`` at most."""
+    _, group, sizes = np.unique(known, return_inverse=True, return_counts=True)
+    pairs = []
+    # One end of any pair between two groups lies outside the largest.
+    for own in np.flatnonzero(group != sizes.argmax()).tolist():
+        others = tree.partners(counts[own], percent)
+        others = others[group[others] != group[own]]
+        if most is not None and len(others) > most:
+            overlap = np.minimum(counts[others], counts[own]).sum(axis=1, dtype="i8")
+            others = others[np.argsort(-overlap / (counts[others].sum(axis=1, dtype="i8") + counts[own].sum()), kind="stable")[:most]]
+        pairs.append(np.stack([np.full(len(others), own), others], axis=1))
+    return np.concatenate([*pairs, np.zeros((0, 2), "i8")]).astype("i8")
+
+
+def counted(points: pd.Series) -> np.ndarray:
+    """The counts in points, one row each."""
+    return np.array([np.frombuffer(p, f"<u{len(p) // GROUPS}") for p in points], "i4").reshape(-1, GROUPS)
+
+
+def candidates(meeting: np.ndarray, node: np.ndarray, known: np.ndarray, counts: np.ndarray, most: int | None, percent: int) -> np.ndarray:
+    """Pairs of positions that share a meeting, are in different groups and may link.
 
-    ``known`` numbers the groups that sets are already known to belong to.
+    ``known`` numbers the groups that sets are already known to belong to.  In large
+    meetings a set gets ``most`` partners (None: all).
     """
     order = np.lexsort((node, meeting))
     cuts = np.flatnonzero(np.diff(meeting[order])) + 1
     begins = np.concatenate([[0], cuts]).astype("i8")
     sizes = np.diff(np.append(begins, len(order)))
     large, place = sizes > FANOUT, np.repeat(np.arange(len(sizes)), sizes)
+    # All others were compared with the first set of a meeting before.
+    compared = np.isin(np.arange(len(order)), begins)
     pairs = []
-    if first:
-        for step in range(1, int(sizes[~large].max(initial=1))):
-            at = np.flatnonzero((place[step:] == place[:-step]) & ~large[place[step:]])
-            pairs.append(np.stack([order[at], order[at + step]], axis=1))
+    for step in range(1, int(sizes[~large].max(initial=1))):
+        at = np.flatnonzero((place[step:] == place[:-step]) & ~large[place[step:]] & ~compared[:-step])
+        at = at[known[order[at]] != known[order[at + step]]]
+        pairs.append(np.stack([order[at], order[at + step]], axis=1))
     for begin, size in zip(begins[large].tolist(), sizes[large].tolist(), strict=True):
-        here = order[begin : begin + size]
-        if first:
-            pairs.append(np.stack([np.full(size - 1, here[0]), here[1:]], axis=1))
-            continue
-        tree = CountTree(counts[here])
-        for i, own in enumerate(here.tolist()):
-            others = here[(near := tree.partners(counts[own], percent))[near > i]]
-            others = others[known[others] != known[own]]
-            pairs.append(np.stack([np.full(len(others), own), others], axis=1))
+        here = order[begin + 1 : begin + size]
+        pairs.append(here[likeliest(CountTree(counts[here]), counts[here], known[here], most, percent)])
     found = np.concatenate([*pairs, np.zeros((0, 2), "i8")]).astype("i8")
     # Sets meet at many shingles; one comparison is enough.
-    found = found[np.unique(node[found], axis=0, return_index=True)[1]]
+    found = found[np.unique(np.sort(node[found], axis=1), axis=0, return_index=True)[1]]
     passed = [may_link(counts[part[:, 0]], counts[part[:, 1]], percent) for part in np.split(found, range(10_000, len(found), 10_000))]
     return found[np.concatenate(passed)]
 
@@ -200,43 +221,74 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     return both.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def _distinct_meetings(held: DataFrame) -> DataFrame:
+    """The rows ``meeting, set_key`` without meetings of exactly the same sets as another one."""
+    members = [F.bit_xor(F.xxhash64("set_key", *salt)).alias(name) for name, salt in (("_one", []), ("_two", [F.lit(1)]))]
+    sets = held.groupBy("meeting").agg(F.count("*").alias("_n"), *members)
+    return held.join(sets.groupBy("_n", "_one", "_two").agg(F.min("meeting").alias("meeting")), "meeting", "left_semi")
+
+
 def _groups(texts: DataFrame, described: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``node, root``: the sets that have links, and one set that stands for all that these connect."""
     by_meeting = Window.partitionBy("meeting")
     held = described.select("set_key", F.explode("rarest").alias("meeting"))
     several = F.min("set_key").over(by_meeting) < F.max("set_key").over(by_meeting)
     held = written_once(held.withColumn("_several", several).where("_several").select("meeting", "set_key").distinct())
+    held = written_once(_distinct_meetings(held))
     points = described.where("point IS NOT NULL").groupBy(F.col("set_key").alias("_set")).agg(F.first("point").alias("point"))
 
-    def pairs(rows: DataFrame, first: bool) -> DataFrame:
+    def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[may_link(counted(batch["in_a"]), counted(batch["in_b"]), percent), ["a", "b"]]
+
+    def pairs(rows: DataFrame, most: int | None) -> DataFrame:
         """``a, b``: sets of ``meeting, set_key, known`` that may link."""
         tasks = max(1, math.ceil(rows.count() / TASK_POINTS))
 
         def join(rows: pd.DataFrame) -> pd.DataFrame:
-            counts = np.array([np.frombuffer(p, f"<u{len(p) // GROUPS}") for p in rows["point"]], "i4")
-            node = rows["set_key"].to_numpy("i8")
-            found = candidates(rows["meeting"].to_numpy("i8"), node, rows["known"].to_numpy("i8"), counts, first, percent)
-            return pd.DataFrame(np.sort(node[found], axis=1), columns=["a", "b"])
-
-        placed = rows.join(points, F.col("set_key") == F.col("_set")).withColumn("task", F.pmod(F.xxhash64("meeting"), F.lit(tasks)).cast("int"))
-        return placed.select("task", "meeting", "set_key", "known", "point").groupBy("task").applyInPandas(join, "a long, b long").distinct()
-
-    known = components(_verified(pairs(held.withColumn("known", F.col("set_key")), True), texts, described, shingle, percent))
-    large = held.groupBy(F.col("meeting").alias("_large")).agg(F.count("*").alias("n")).where(F.col("n") > FANOUT)
-    if not large.take(1):
-        return known
-    rest = held.join(large.select("_large"), F.col("meeting") == F.col("_large")).join(known, F.col("set_key") == F.col("node"), "left")
-    rest = rest.select("meeting", "set_key", F.coalesce("root", "set_key").alias("known"))
-    rest = rest.withColumn("_apart", F.min("known").over(by_meeting) < F.max("known").over(by_meeting)).where("_apart").drop("_apart")
-    more = _verified(pairs(written_once(rest), False), texts, described, shingle, percent)
+            task, held, node = rows["task"].iloc[0], rows["meetings"].tolist(), rows["set_key"].to_numpy("i8")
+            meeting, at = np.concatenate(held), np.repeat(np.arange(len(held)), [len(m) for m in held])
+            here = meeting % tasks == task
+            meeting, at = meeting[here], at[here]
+            known, counts = rows["known"].to_numpy("i8"), counted(rows["point"])
+            found = at[candidates(meeting, node[at], known[at], counts[at], most, percent)]
+            # Sets may meet in several tasks; the one with their smallest common meeting tells.
+            tells = [np.intersect1d(held[a], held[b], assume_unique=True)[0] % tasks == task for a, b in found.tolist()]
+            return pd.DataFrame(np.sort(node[found[np.array(tells, bool)]], axis=1), columns=["a", "b"])
+
+        sets = rows.groupBy("set_key").agg(F.first("known").alias("known"), F.collect_list("meeting").alias("meetings"))
+        dealt = F.explode(F.array_distinct(F.transform("meetings", lambda m: F.pmod(m, F.lit(tasks))))).alias("task")
+        placed = sets.join(points, F.col("set_key") == F.col("_set")).select(dealt, "set_key", "known", "meetings", "point")
+        return placed.groupBy("task").applyInPandas(join, "a long, b long")
+
+    firsts = held.select(F.min("set_key").over(by_meeting).alias("a"), F.col("set_key").alias("b")).where("a < b").distinct()
+    for end in ("a", "b"):
+        firsts = firsts.join(points.select(F.col("_set").alias(end), F.col("point").alias(f"in_{end}")), end)
+    known = components(_verified(firsts.mapInPandas(bounded, "a long, b long"), texts, described, shingle, percent))
+    rest = held.withColumn("size", F.count("*").over(by_meeting))
+    for most in LIKELIEST:
+        rest = rest.join(known, F.col("set_key") == F.col("node"), "left").withColumn("known", F.coalesce("root", "set_key")).drop("node", "root")
+        apart = F.min("known").over(by_meeting) < F.max("known").over(by_meeting)
+        rest = written_once(rest.withColumn("_apart", apart).where("_apart").drop("_apart"))
+        if not rest.take(1):
+            break
+        known = _joined(known, _verified(pairs(rest, most), texts, described, shingle, percent))
+        # Small meetings are done at once.
+        rest = rest.where(F.col("size") > FANOUT).drop("known")
+    return known
+
+
+def _joined(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups ``node, root`` after further links ``a, b`` between their sets or new ones."""
     # Very many of these links may join the same two groups; one between their roots does.
     roots = known.select(F.col("node").alias("_node"), "root")
     for end in ("a", "b"):
-        more = more.join(roots, F.col(end) == F.col("_node"), "left").withColumn(end, F.coalesce("root", end)).drop("_node", "root")
-    joined = components(more)
+        links = links.join(roots, F.col(end) == F.col("_node"), "left").withColumn(end, F.coalesce("root", end)).drop("_node", "root")
+    joined = components(links)
     alone = joined.join(known, "node", "left_anti")
     moved = joined.select(F.col("node").alias("_root"), F.col("root").alias("_joined"))
-    return known.join(moved, F.col("root") == F.col("_root"), "left").select("node", F.coalesce("_joined", "root").alias("root")).unionByName(alone)
+    grown = known.join(moved, F.col("root") == F.col("_root"), "left").select("node", F.coalesce("_joined", "root").alias("root"))
+    return written_once(grown.unionByName(alone))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, described: DataFrame, shingle: int, percent: int) -> DataFrame:

@@ -364,3 +364,23 @@ def test_groups_of_near_duplicates_are_joined_by_their_roots(spark, monkeypatch)
     (_, first), (later, _) = calls
     inner = {r["node"] for r in first.collect() if r["node"] != r["root"]}
     assert later and not inner & {node for edge in later for node in edge}
+
+
+def test_near_duplicates_compares_few_pairs_of_a_family(spark, monkeypatch):
+    """Comparisons follow the number of copies, not its square, and none is made twice."""
+    compared, found = [], shingle_join._verified
+
+    def watched(pairs, *others):
+        compared.append([tuple(p) for p in pairs.select("a", "b").collect()])
+        return found(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "_verified", watched)
+    monkeypatch.setattr(shingle_join, "TASK_POINTS", 200)
+    # Made up for the test: copies with one or two changed words; those with two are only near to those with one.
+    rng = random.Random(3)
+    places = [rng.sample(range(2, 98, 5), 1 + (k % 4 > 0)) for k in range(160)]
+    texts = [" ".join(f"x{k}" if i in changed else f"w{i}" for i in range(100)) for k, changed in enumerate(places)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates(docs, percent=70).collect()} == {0}
+    assert all(len(pairs) == len(set(pairs)) for pairs in compared)
+    assert sum(map(len, compared)) < 5 * len(texts)
